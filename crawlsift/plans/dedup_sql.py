@@ -153,3 +153,18 @@ SELECT CASE WHEN g = '' THEN NULL ELSE substr(g, 2) END AS language, min(url) AS
        count(DISTINCT url) AS n_urls, count(*) AS n_rows
 FROM rowsets WHERE linkable GROUP BY g, elems HAVING count(DISTINCT url) >= 2
 """)
+
+REVISION_DISTANCE_SQL = _with("""
+, ordered AS (
+  SELECT url, processed_at, elems, linkable,
+         lag(processed_at) OVER w AS prev_processed_at, lag(elems) OVER w AS prev_elems,
+         lag(linkable) OVER w AS prev_linkable, row_number() OVER w AS pos
+  FROM rowsets
+  WINDOW w AS (PARTITION BY url ORDER BY processed_at, raw_text NULLS FIRST, file_path)
+)
+SELECT url, processed_at, prev_processed_at,
+       CASE WHEN linkable AND prev_linkable THEN
+         1 - len(list_intersect(elems, prev_elems))::DOUBLE
+             / (len(elems) + len(prev_elems) - len(list_intersect(elems, prev_elems))) END AS distance
+FROM ordered WHERE pos > 1
+""")
