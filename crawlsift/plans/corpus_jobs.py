@@ -146,13 +146,16 @@ SELECT url, raw_text, file_path, processed_at, language, count(*) AS copies
 FROM crawl_docs GROUP BY ALL
 """
 
-PREVIEW_ORDER = [F.col("language").asc_nulls_first(), F.col("url"), F.col("processed_at"),
-                 F.col("file_path"), F.col("raw_text").asc_nulls_first()]
+
+def preview_order() -> list:
+    """language (nulls first), url, processed_at, file_path, raw_text (nulls first)."""
+    return [F.col("language").asc_nulls_first(), F.col("url"), F.col("processed_at"),
+            F.col("file_path"), F.col("raw_text").asc_nulls_first()]
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows in a fixed total order (a top-n, not a full sort)."""
-    return df.orderBy(*PREVIEW_ORDER).limit(n)
+    return df.orderBy(*preview_order()).limit(n)
 
 
 def output_preview(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
