@@ -35,7 +35,7 @@ def tokenize(text: Column) -> Column:
 
 def token_set(tokens: Column) -> Column:
     """Distinct tokens, the empty token included, in a canonical (sorted) order."""
-    return F.array_sort(F.array_distinct(tokens))
+    return F.sort_array(F.array_distinct(tokens))
 
 
 def has_word(elements: Column) -> Column:
@@ -43,6 +43,15 @@ def has_word(elements: Column) -> Column:
     return F.exists(elements, lambda t: t != F.lit(""))
 
 
+def has_word_text(text: Column) -> Column:
+    """True when ``text`` would give a non-empty token: it holds a character that is not a separator.
+
+    Equivalent to ``has_word(tokenize(text))`` but a single cheap scan, so it is safe
+    to evaluate early (filters are pushed towards the scan).
+    """
+    return F.coalesce(text.rlike("[^ \\t\\n\\x0B\\f\\r]"), F.lit(False))
+
+
 def word_count(tokens: Column) -> Column:
     """Number of non-empty tokens, repeats counted."""
     return F.size(F.filter(tokens, lambda t: t != F.lit(""))).cast("bigint")

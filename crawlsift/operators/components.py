@@ -61,17 +61,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    stats = e.agg(F.count(F.lit(1)).alias("n")).first()
-    n_edges = stats["n"]
-    if n_edges == 0:
-        return True
-    n_leaves = e.select("g", "hi").distinct().count()
-    if n_leaves != n_edges:
-        return False
-    centres_with_parent = e.select("g", F.col("lo").alias("hi")).distinct().join(
-        e.select("g", "hi"), ["g", "hi"], "left_semi"
+    """True when every vertex has at most one edge to a smaller vertex and centres have none (one job)."""
+    ends = e.select("g", F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("centre")).union(
+        e.select("g", F.col("lo").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("centre"))
     )
-    return centres_with_parent.limit(1).count() == 0
+    per_vertex = ends.groupBy("g", "v").agg(F.sum("up").alias("up"), F.max("centre").alias("centre"))
+    worst = per_vertex.agg(
+        F.max("up").alias("max_up"),
+        F.max(F.when((F.col("up") > 0) & (F.col("centre") == 1), 1).otherwise(0)).alias("chained"),
+    ).first()
+    return worst["max_up"] is None or (worst["max_up"] <= 1 and worst["chained"] == 0)
 
 
 def component_labels(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 64) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.functions.hashing import NUM_FEATURES, hashed_features
-from crawlsift.functions.text import has_word, jaccard_distance, token_set, tokenize
+from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize
 from crawlsift.operators.components import component_labels, label_vertices
 from crawlsift.operators.similarity import SetJoin, set_similarity_join
+from crawlsift.session import spread
 
 DOC_COLUMNS = ["url", "raw_text", "file_path", "processed_at", "language"]
 ORDER_FIELDS = ["processed_at", "url", "file_path", "raw_text"]
@@ -45,18 +46,19 @@ def token_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents with ``g``, their token set ``elems`` and ``linkable`` (holds a non-empty token)."""
     cols = [*DOC_COLUMNS, *keep]
     toks = tokenize(F.col("raw_text"))
-    return docs.select(*cols, group_key(F.col("language")).alias("g"), toks.alias("_tokens")).select(
-        *cols, "g", token_set(F.col("_tokens")).alias("elems"), has_word(F.col("_tokens")).alias("linkable")
+    return spread(docs).select(
+        *cols, group_key(F.col("language")).alias("g"), token_set(toks).alias("elems"),
+        has_word_text(F.col("raw_text")).alias("linkable"),
     )
 
 
 def bucket_rows(docs: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Documents with ``elems`` = sorted non-zero feature buckets of their tokens."""
     toks = tokenize(F.col("raw_text"))
-    return docs.select(*DOC_COLUMNS, group_key(F.col("language")).alias("g"), toks.alias("_tokens")).select(
-        *DOC_COLUMNS, "g",
-        F.array_sort(F.map_keys(hashed_features(F.col("_tokens"), num_features))).alias("elems"),
-        has_word(F.col("_tokens")).alias("linkable"),
+    return spread(docs).select(
+        *DOC_COLUMNS, group_key(F.col("language")).alias("g"),
+        F.sort_array(F.map_keys(hashed_features(toks, num_features))).alias("elems"),
+        has_word_text(F.col("raw_text")).alias("linkable"),
     )
 
 

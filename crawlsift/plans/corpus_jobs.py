@@ -90,7 +90,8 @@ SELECT DISTINCT language FROM crawl_docs
 
 def slice_language(docs: DataFrame, lang: str | None) -> DataFrame:
     """Rows of one language (null selects the null-language rows), five document columns."""
-    return docs.filter(F.col("language").eqNullSafe(F.lit(lang))).select(*DOC_COLUMNS)
+    cond = F.col("language").isNull() if lang is None else (F.col("language") == F.lit(lang))
+    return docs.filter(cond).select(*DOC_COLUMNS)
 
 
 def language_slice(spark: SparkSession, tables: str, lang: str | None = "de") -> DataFrame:

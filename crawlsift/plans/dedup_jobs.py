@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.hashing import NUM_FEATURES, minhash_coefficients, minhash_signature
-from crawlsift.functions.text import jaccard_distance, token_set, tokenize, url_host
+from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize, url_host
 from crawlsift.operators import dedup
 from crawlsift.operators.similarity import minhash_keys
 from crawlsift.session import ship_package
@@ -181,7 +181,7 @@ def revision_distance(spark: SparkSession, tables: str) -> DataFrame:
     toks = tokenize(F.col("raw_text"))
     rows = docs.select(
         "url", "processed_at", "raw_text", "file_path",
-        token_set(toks).alias("elems"), F.exists(toks, lambda t: t != F.lit("")).alias("linkable"),
+        token_set(toks).alias("elems"), has_word_text(F.col("raw_text")).alias("linkable"),
     )
     within = Window.partitionBy("url", "processed_at").orderBy(F.col("raw_text").asc_nulls_first(), "file_path")
     ranked = (
@@ -229,3 +229,21 @@ def minhash_candidate_pairs(spark: SparkSession, tables: str, threshold: float =
     return dedup.vertex_pairs(sj).select(
         dedup.group_language(F.col("g")).alias("language"), "url_a", "url_b", "distance"
     )
+
+
+def cluster_size_histogram(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
+    """Per language and cluster size (rows), how many clusters have that size; for tuning the threshold."""
+    graph = dedup.token_graph(_docs(spark, tables), threshold)
+    sizes = graph.clustered().groupBy("g", "component_id").agg(F.count(F.lit(1)).alias("cluster_rows"))
+    return sizes.groupBy("g", "cluster_rows").agg(F.count(F.lit(1)).alias("n_clusters")).select(
+        dedup.group_language(F.col("g")).alias("language"), "cluster_rows", "n_clusters"
+    )
+
+
+def dedup_savings_by_batch(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
+    """Per micro-batch (processed_at): rows in, rows kept and rows deduplication removes."""
+    members = dedup.cluster_members(_docs(spark, tables), threshold)
+    per = members.groupBy(F.col("processed_at").alias("batch_at")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("is_kept").cast("bigint")).alias("n_kept")
+    )
+    return per.select("batch_at", "n_rows", "n_kept", (F.col("n_rows") - F.col("n_kept")).alias("n_removed"))

@@ -168,3 +168,14 @@ SELECT url, processed_at, prev_processed_at,
              / (len(elems) + len(prev_elems) - len(list_intersect(elems, prev_elems))) END AS distance
 FROM ordered WHERE pos > 1
 """)
+
+CLUSTER_SIZE_HISTOGRAM_SQL = _with("""
+SELECT CASE WHEN g = '' THEN NULL ELSE substr(g, 2) END AS language, n_rows AS cluster_rows, count(*) AS n_clusters
+FROM url_lists GROUP BY g, n_rows
+""")
+
+DEDUP_SAVINGS_BY_BATCH_SQL = _with("""
+SELECT processed_at AS batch_at, count(*) AS n_rows, count(*) FILTER (WHERE pos = 1) AS n_kept,
+       count(*) - count(*) FILTER (WHERE pos = 1) AS n_removed
+FROM clustered GROUP BY processed_at
+""")

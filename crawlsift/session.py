@@ -63,3 +63,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def spread(df, per_core: int = 2):
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    Heavy per-row work (tokenising, parsing archives) runs in the scan's tasks; a
+    table written as one big row group would otherwise be processed by one task.
+    Inputs that already have enough partitions (every large input) are returned
+    unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(target)

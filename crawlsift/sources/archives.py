@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlsift.functions import warc
-from crawlsift.session import ship_package
+from crawlsift.session import ship_package, spread
 
 ARCHIVE_SUFFIX = ".wet.gz"
 PARTIAL_SUFFIX = ".tmp"
@@ -77,7 +77,7 @@ def _validate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def validate_archives(staged: DataFrame) -> DataFrame:
     """(path, is_valid, error): whether each file is complete gzip data."""
     ship_package(staged.sparkSession)
-    return staged.select("path", "content").mapInArrow(_validate_batches, VALIDITY_SCHEMA)
+    return spread(staged.select("path", "content"), 1).mapInArrow(_validate_batches, VALIDITY_SCHEMA)
 
 
 def _record_batches(with_text: bool):
@@ -134,7 +134,7 @@ def archive_records(staged: DataFrame, with_text: bool = True) -> DataFrame:
     length is not numeric.
     """
     ship_package(staged.sparkSession)
-    return finished_archives(staged).select("path", "content").mapInArrow(
+    return spread(finished_archives(staged).select("path", "content"), 1).mapInArrow(
         _record_batches(with_text), RECORD_SCHEMA
     )
 

@@ -34,6 +34,8 @@ CASES = [
     (dj.host_duplicate_share, ds.HOST_DUPLICATE_SHARE_SQL), (dj.survivor_distance, ds.SURVIVOR_DISTANCE_SQL),
     (dj.exact_duplicate_groups, ds.EXACT_DUPLICATE_GROUPS_SQL),
     (dj.revision_distance, ds.REVISION_DISTANCE_SQL),
+    (dj.cluster_size_histogram, ds.CLUSTER_SIZE_HISTOGRAM_SQL),
+    (dj.dedup_savings_by_batch, ds.DEDUP_SAVINGS_BY_BATCH_SQL),
 ]
 
 
