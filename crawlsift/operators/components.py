@@ -5,8 +5,8 @@ alternating large-star / small-star method (Kiveris et al., "Connected Component
 in MapReduce and Beyond", SoCC 2014): every step is a ``groupBy().min()`` and a
 join, it preserves connectivity, and it converges in O(log² n) rounds to a forest
 of stars whose centres are the smallest vertex of each component. Each round's
-edges are checkpointed to the shared checkpoint folder, cutting lineage so a lost
-executor recomputes one round, not the whole history.
+edges are written as a table under the shared checkpoint folder, cutting lineage so
+a lost executor recomputes one round, not the whole history.
 
 Convergence is checked exactly: the edge set is final when every non-centre
 vertex has one edge and no centre has an edge to a smaller vertex. If that does
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.session import checkpoint_root
+from crawlsift.session import materialize
 
 
 class ComponentsNotConverged(RuntimeError):
@@ -75,10 +75,9 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 def component_labels(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 64) -> DataFrame:
     """(g, url, component_id) for every vertex that has an edge; component_id is the component's smallest url."""
-    checkpoint_root(edges.sparkSession)
-    e = _orient(edges, a, b).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    e = materialize(_orient(edges, a, b), "components-edges")
+    for round_no in range(max_rounds):
+        e = materialize(_small_star(_large_star(e)), f"components-round{round_no}")
         if _is_star_forest(e):
             return e.select("g", F.col("hi").alias("url"), F.col("lo").alias("component_id")).union(
                 e.select("g", F.col("lo").alias("url"), F.col("lo").alias("component_id")).distinct()

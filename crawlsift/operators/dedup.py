@@ -79,15 +79,15 @@ def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_siz
     """Similarity join, component edges and component labels for prepared rows."""
     linkable = rows.filter(F.col("linkable")).select("g", "url", "elems")
     sj = set_similarity_join(linkable, threshold, keys_fn=keys_fn, chunk_size=chunk_size)
-    reps = sj.sets.select("g", "set_key", "rep_url")
+    reps = sj.sets.select("g", "set_id", "rep_url")
     star_edges = (
-        sj.members.join(reps, ["g", "set_key"])
+        sj.members.join(reps, ["g", "set_id"])
         .filter(F.col("url") != F.col("rep_url"))
         .select("g", F.col("rep_url").alias("a"), F.col("url").alias("b"))
     )
     link_edges = (
-        sj.links.join(reps.withColumnRenamed("set_key", "set_a").withColumnRenamed("rep_url", "a"), ["g", "set_a"])
-        .join(reps.withColumnRenamed("set_key", "set_b").withColumnRenamed("rep_url", "b"), ["g", "set_b"])
+        sj.links.join(reps.withColumnRenamed("set_id", "set_a").withColumnRenamed("rep_url", "a"), ["g", "set_a"])
+        .join(reps.withColumnRenamed("set_id", "set_b").withColumnRenamed("rep_url", "b"), ["g", "set_b"])
         .filter(F.col("a") != F.col("b"))
         .select("g", "a", "b")
     )
@@ -142,14 +142,14 @@ def near_duplicate_removal_hashed(docs: DataFrame, threshold: float = 0.1,
 
 def vertex_pairs(sj: SetJoin) -> DataFrame:
     """(g, url_a, url_b, distance): linked vertex pairs with their smallest row-pair distance."""
-    ma = sj.members.select("g", F.col("set_key").alias("set_a"), F.col("url").alias("ua"))
-    mb = sj.members.select("g", F.col("set_key").alias("set_b"), F.col("url").alias("ub"))
+    ma = sj.members.select("g", F.col("set_id").alias("set_a"), F.col("url").alias("ua"))
+    mb = sj.members.select("g", F.col("set_id").alias("set_b"), F.col("url").alias("ub"))
     from_links = (
         sj.links.join(ma, ["g", "set_a"]).join(mb, ["g", "set_b"])
         .filter(F.col("ua") != F.col("ub"))
         .select("g", F.least("ua", "ub").alias("url_a"), F.greatest("ua", "ub").alias("url_b"), "distance")
     )
-    copies = sj.members.alias("x").join(sj.members.alias("y"), ["g", "set_key"]).filter(
+    copies = sj.members.alias("x").join(sj.members.alias("y"), ["g", "set_id"]).filter(
         F.col("x.url") < F.col("y.url")
     ).select("g", F.col("x.url").alias("url_a"), F.col("y.url").alias("url_b"), F.lit(0.0).alias("distance"))
     return from_links.union(copies).groupBy("g", "url_a", "url_b").agg(F.min("distance").alias("distance"))
@@ -157,12 +157,12 @@ def vertex_pairs(sj: SetJoin) -> DataFrame:
 
 def edge_vertex_keys(sj: SetJoin) -> DataFrame:
     """(g, url) of every vertex with at least one link, without enumerating pairs."""
-    multi = sj.sets.filter(F.col("rep_url") != F.col("max_url")).select("g", "set_key")
-    linked = sj.links.select("g", F.col("set_a").alias("set_key")).union(
-        sj.links.select("g", F.col("set_b").alias("set_key"))
+    multi = sj.sets.filter(F.col("rep_url") != F.col("max_url")).select("g", "set_id")
+    linked = sj.links.select("g", F.col("set_a").alias("set_id")).union(
+        sj.links.select("g", F.col("set_b").alias("set_id"))
     )
     keys = multi.union(linked).distinct()
-    return sj.members.join(keys, ["g", "set_key"], "left_semi").select("g", "url").distinct()
+    return sj.members.join(keys, ["g", "set_id"], "left_semi").select("g", "url").distinct()
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Rows are grouped by a key column ``g`` (the language) and never compared across
 groups. The join works on *distinct sets*, not rows:
 
-1. Rows with identical sets collapse into one set (``set_key``, a SHA-256 of the
-   canonical set), so k exact copies cost one set, not k² pairs.
+1. Rows with identical sets collapse into one set (``set_id``, 128 bits of a
+   SHA-256 of the canonical set), so k exact copies cost one set, not k² pairs.
 2. Each set gets an *owner*: its URL when only one URL holds it, else the set
    itself. Pairs of two sets owned by the same URL cannot produce a link between
    different URLs, so they are never generated. A hub URL that holds millions of
@@ -42,8 +42,8 @@ _EPS = 1e-9
 class SetJoin:
     """Result of a set-similarity self-join.
 
-    ``members``: (g, set_key, url), one row per distinct URL holding the set.
-    ``sets``: (g, set_key, rep_url, max_url, owner, n, elems), one row per distinct set.
+    ``members``: (g, set_id, url), one row per distinct URL holding the set.
+    ``sets``: (g, set_id, rep_url, max_url, owner, n, elems), one row per distinct set.
     ``links``: (g, set_a, set_b, distance) with set_a < set_b, one row per linked pair.
     """
 
@@ -59,15 +59,22 @@ def _bounds(threshold: float) -> tuple[float, float]:
     return s_lo, s_lo - 1e-6
 
 
+def set_id(elems: Column) -> Column:
+    """128-bit binary identity of a canonical (sorted, distinct) element array.
+
+    Elements are joined with single spaces, which no token contains, so equal
+    strings mean equal sets; the first 16 bytes of their SHA-256 keep join and
+    shuffle rows small (collisions are out of reach at any corpus size).
+    """
+    return F.substring(F.unhex(F.sha2(F.array_join(elems.cast("array<string>"), " "), 256)), 1, 16)
+
+
 def collapse_sets(rows: DataFrame, elems: str = "elems") -> tuple[DataFrame, DataFrame]:
     """Collapse linkable rows (g, url, elems) into distinct sets and set membership."""
-    keyed = rows.select(
-        "g", "url", F.col(elems).alias("elems"),
-        F.sha2(F.to_json(F.col(elems)), 256).alias("set_key"),
-    )
-    members = keyed.select("g", "set_key", "url").distinct()
+    keyed = rows.select("g", "url", F.col(elems).alias("elems"), set_id(F.col(elems)).alias("set_id"))
+    members = keyed.select("g", "set_id", "url").distinct()
     sets = (
-        keyed.groupBy("g", "set_key")
+        keyed.groupBy("g", "set_id")
         .agg(
             F.min("url").alias("rep_url"),
             F.max("url").alias("max_url"),
@@ -77,16 +84,16 @@ def collapse_sets(rows: DataFrame, elems: str = "elems") -> tuple[DataFrame, Dat
         .withColumn(
             "owner",
             F.when(F.col("rep_url") == F.col("max_url"), F.concat(F.lit("u"), F.col("rep_url")))
-            .otherwise(F.concat(F.lit("s"), F.col("set_key"))),
+            .otherwise(F.concat(F.lit("s"), F.hex("set_id"))),
         )
     )
     return members, sets
 
 
 def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
-    """Index keys of every set under prefix filtering: (g, set_key, owner, n, band, key)."""
+    """Index keys of every set under prefix filtering: (g, set_id, owner, n, band, key)."""
     s_lo, s_band = _bounds(threshold)
-    exploded = sets.select("g", "set_key", "owner", "n", F.explode("elems").alias("e"))
+    exploded = sets.select("g", "set_id", "n", F.explode("elems").alias("e"))
     freq = exploded.groupBy("g", "e").agg(F.count(F.lit(1)).alias("df"))
     if s_lo > 0:
         prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(s_lo) - F.lit(_EPS)) + 1
@@ -94,34 +101,35 @@ def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
     else:
         prefix_len = F.col("n")
         band = F.lit(0)
-    rank = F.row_number().over(Window.partitionBy("g", "set_key").orderBy("df", "e"))
-    return (
+    rank = F.row_number().over(Window.partitionBy("g", "set_id").orderBy("df", "e"))
+    prefixes = (
         exploded.join(freq, ["g", "e"])
         .withColumn("rk", rank)
         .filter(F.col("rk") <= prefix_len)
-        .select("g", "set_key", "owner", "n", band.cast("int").alias("band"),
-                F.col("e").cast("string").alias("key"))
+        .select("g", "set_id", "n", band.cast("int").alias("band"), F.col("e").cast("string").alias("key"))
     )
+    return prefixes.join(sets.select("g", "set_id", "owner"), ["g", "set_id"])
 
 
 def minhash_keys(sets: DataFrame, signature: Column) -> DataFrame:
     """Index keys from MinHash signatures: one key per (table, value), no size bands."""
     return sets.select(
-        "g", "set_key", "owner", "n", F.lit(0).alias("band"),
+        "g", "set_id", "owner", "n", F.lit(0).alias("band"),
         F.posexplode(signature).alias("pos", "h"),
-    ).select("g", "set_key", "owner", "n", "band",
+    ).select("g", "set_id", "owner", "n", "band",
              F.concat(F.col("pos").cast("string"), F.lit(":"), F.col("h").cast("string")).alias("key"))
 
 
 def candidate_pairs(keys: DataFrame, threshold: float, chunk_size: int = 1024) -> DataFrame:
     """Distinct candidate set pairs (g, set_a, set_b) sharing a key, with different owners."""
     s_lo, _ = _bounds(threshold)
-    owner_group = Window.partitionBy("g", "key", "band", "owner")
-    n_chunks = F.ceil(F.count(F.lit(1)).over(owner_group) / F.lit(chunk_size))
+    group = ["g", "key", "band", "owner"]
+    sizes = keys.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_size)).alias("n_chunks"))
     postings = (
-        keys.withColumn("chunk", F.pmod(F.xxhash64("set_key"), n_chunks))
-        .groupBy("g", "key", "band", "owner", "chunk")
-        .agg(F.collect_list(F.struct("set_key", "n")).alias("items"))
+        keys.join(sizes, group)
+        .withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("n_chunks")))
+        .groupBy(*group, "chunk")
+        .agg(F.collect_list(F.struct("set_id", "n")).alias("items"))
     )
     idx = postings.select("g", "key", "band", F.col("owner").alias("owner_a"), F.col("items").alias("items_a"))
     probe = postings.select(
@@ -138,8 +146,8 @@ def candidate_pairs(keys: DataFrame, threshold: float, chunk_size: int = 1024) -
         .filter(F.least("a.n", "b.n") >= F.lit(s_lo) * F.greatest("a.n", "b.n"))
         .select(
             "g",
-            F.least("a.set_key", "b.set_key").alias("set_a"),
-            F.greatest("a.set_key", "b.set_key").alias("set_b"),
+            F.least("a.set_id", "b.set_id").alias("set_a"),
+            F.greatest("a.set_id", "b.set_id").alias("set_b"),
         )
     )
     return pairs.distinct()
@@ -147,8 +155,8 @@ def candidate_pairs(keys: DataFrame, threshold: float, chunk_size: int = 1024) -
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Keep candidate pairs whose exact Jaccard distance is below ``threshold``."""
-    left = sets.select("g", F.col("set_key").alias("set_a"), F.col("elems").alias("ea"))
-    right = sets.select("g", F.col("set_key").alias("set_b"), F.col("elems").alias("eb"))
+    left = sets.select("g", F.col("set_id").alias("set_a"), F.col("elems").alias("ea"))
+    right = sets.select("g", F.col("set_id").alias("set_b"), F.col("elems").alias("eb"))
     return (
         pairs.join(left, ["g", "set_a"])
         .join(right, ["g", "set_b"])

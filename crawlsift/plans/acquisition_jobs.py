@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import base_name, trim_low
+from crawlsift.session import materialize
 from crawlsift.sources import archives
 from crawlsift.sources.tables import read_table
 
@@ -84,8 +85,7 @@ def append_to_ledger(update: DataFrame, ledger_folder: str) -> int:
 
     Existing ledger files are never rewritten: the new names go in new files.
     """
-    new = update.filter("is_new").select(F.col("chunk_name").alias("entry"))
-    new = new.checkpoint()
+    new = materialize(update.filter("is_new").select(F.col("chunk_name").alias("entry")), "ledger-new")
     count = new.count()
     if count:
         new.coalesce(1).write.mode("append").parquet(ledger_folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlsift.functions.text import base_name
 from crawlsift.plans.acquisition_jobs import ledger_names
 from crawlsift.sources import archives
+from crawlsift.session import work_dir
 from crawlsift.sources.tables import read_table
 
 DEFAULT_BATCH_TIME = dt.datetime(2031, 3, 16, tzinfo=dt.timezone.utc)
@@ -46,9 +47,16 @@ def record_filter(spark: SparkSession, tables: str) -> DataFrame:
     return recs.select("file_path", "record_no", "warc_type", archives.is_page(recs).alias("kept"))
 
 
-def wet_parse_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Damaged archives and records with a non-numeric length, set aside with a reason."""
-    return archives.quarantine(archives.archive_records(_staged(spark, tables), with_text=False))
+def wet_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Damaged archives and records with a non-numeric length, set aside with a reason.
+
+    The quarantine list is kept as a Parquet table in ``output`` (a new work folder by
+    default) for later inspection, and returned as read back.
+    """
+    folder = output or work_dir(spark, "quarantine")
+    archives.quarantine(archives.archive_records(_staged(spark, tables), with_text=False)).write.mode(
+        "overwrite").parquet(folder)
+    return spark.read.schema("file_path string, record_no bigint, reason string").parquet(folder)
 
 
 def record_type_counts(spark: SparkSession, tables: str) -> DataFrame:

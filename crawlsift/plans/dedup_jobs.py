@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from crawlsift.functions.hashing import NUM_FEATURES, minhash_coefficients, minhash_signature
 from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize, url_host
 from crawlsift.operators import dedup
-from crawlsift.operators.similarity import minhash_keys
-from crawlsift.session import ship_package
+from crawlsift.operators.similarity import minhash_keys, set_id
+from crawlsift.session import ship_package, work_dir
+from crawlsift.sources import corpus
 from crawlsift.sources.tables import read_table
 
 
@@ -22,9 +23,16 @@ def _docs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "crawl_docs")
 
 
-def near_duplicate_removal(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
-    """One row per near-duplicate cluster: its earliest row, component_id and all member urls."""
-    return dedup.near_duplicate_removal(_docs(spark, tables), threshold)
+def near_duplicate_removal(spark: SparkSession, tables: str, threshold: float = 0.1,
+                           output: str | None = None) -> DataFrame:
+    """One row per near-duplicate cluster: its earliest row, component_id and all member urls.
+
+    The result is written one folder per language to ``output`` (a new work folder by
+    default), replacing only the languages present, and returned as read back.
+    """
+    folder = output or work_dir(spark, "dedup")
+    corpus.write_dedup(dedup.near_duplicate_removal(_docs(spark, tables), threshold), folder)
+    return corpus.read_dedup(spark, folder)
 
 
 def near_duplicate_removal_hashed(spark: SparkSession, tables: str, threshold: float = 0.1,
@@ -158,10 +166,10 @@ def host_duplicate_share(spark: SparkSession, tables: str, threshold: float = 0.
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Token sets held by at least two urls of one language: first url, url and row counts."""
     rows = dedup.token_rows(_docs(spark, tables)).filter("linkable").select(
-        "g", "url", F.sha2(F.to_json("elems"), 256).alias("set_key")
+        "g", "url", set_id(F.col("elems")).alias("set_id")
     )
-    per_url = rows.groupBy("g", "set_key", "url").agg(F.count(F.lit(1)).alias("c"))
-    groups = per_url.groupBy("g", "set_key").agg(
+    per_url = rows.groupBy("g", "set_id", "url").agg(F.count(F.lit(1)).alias("c"))
+    groups = per_url.groupBy("g", "set_id").agg(
         F.min("url").alias("first_url"), F.count(F.lit(1)).alias("n_urls"), F.sum("c").alias("n_rows")
     )
     return groups.filter(F.col("n_urls") >= 2).select(

@@ -70,10 +70,24 @@ def spread(df, per_core: int = 2):
 
     Heavy per-row work (tokenising, parsing archives) runs in the scan's tasks; a
     table written as one big row group would otherwise be processed by one task.
+    Rows are hashed on all their columns, which is deterministic under retries.
     Inputs that already have enough partitions (every large input) are returned
     unchanged, so no shuffle is added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism * per_core
     if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *df.columns)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the checkpoint root and return it read back.
+
+    This cuts the lineage (a lost executor recomputes from the table, not from the
+    start) and, unlike an eager ``checkpoint()`` of an uncached plan, computes the
+    plan only once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
