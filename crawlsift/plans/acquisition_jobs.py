@@ -206,3 +206,22 @@ cand AS (
 )
 SELECT chunk_path, chunk_name, first_line_no, wave_rank FROM cand WHERE wave_rank <= (SELECT room FROM room)
 """
+
+
+def read_manifest_text(spark: SparkSession, path: str, crawl_id: str) -> DataFrame:
+    """A crawl's manifest file (plain text or ``.gz``) as raw lines ``(line_no, crawl_id, line)``.
+
+    Line numbers increase in file order (a gzip file is read by one task, so they are
+    consecutive there); they only serve to order the chunks.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), F.lit(crawl_id).alias("crawl_id"), "line")
+
+
+def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
+    """A plain-text ledger (one chunk name per line) as ``(entry_no, entry)``; a missing file gives no rows."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], "entry_no bigint, entry string")
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("entry_no"), F.col("value").alias("entry"))

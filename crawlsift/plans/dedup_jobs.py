@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlsift.functions.hashing import NUM_FEATURES, minhash_coefficients, minhash_signature
+from crawlsift.functions.hashing import NUM_FEATURES, hashed_features, minhash_coefficients, minhash_signature
 from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize, url_host
 from crawlsift.operators import dedup
 from crawlsift.operators.similarity import minhash_keys, set_id
-from crawlsift.session import ship_package, work_dir
+from crawlsift.session import ship_package, spread, work_dir
 from crawlsift.sources import corpus
 from crawlsift.sources.tables import read_table
 
@@ -255,3 +255,20 @@ def dedup_savings_by_batch(spark: SparkSession, tables: str, threshold: float =
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("is_kept").cast("bigint")).alias("n_kept")
     )
     return per.select("batch_at", "n_rows", "n_kept", (F.col("n_rows") - F.col("n_kept")).alias("n_removed"))
+
+
+def hashed_term_frequencies(spark: SparkSession, tables: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Every row's tokens hashed into ``num_features`` buckets: a map bucket -> token count."""
+    ship_package(spark)
+    docs = spread(_docs(spark, tables))
+    return docs.select("url", "processed_at",
+                       hashed_features(tokenize(F.col("raw_text")), num_features).alias("features"))
+
+
+def minhash_signatures(spark: SparkSession, tables: str, num_hash_tables: int = 5,
+                       num_features: int = NUM_FEATURES, seed: int = 1) -> DataFrame:
+    """Every row's MinHash signature over its non-zero buckets (null without buckets)."""
+    coeffs = minhash_coefficients(num_hash_tables, seed)
+    feats = hashed_term_frequencies(spark, tables, num_features)
+    return feats.select("url", "processed_at",
+                        minhash_signature(F.sort_array(F.map_keys("features")), coeffs).alias("signature"))

@@ -149,11 +149,16 @@ def parsed_records(records: DataFrame) -> DataFrame:
     return records.filter(F.col("file_error").isNull())
 
 
-def pages(records: DataFrame) -> DataFrame:
-    """Page rows: file_path, record_no, warc_type, url, raw_text."""
-    return parsed_records(records).filter(is_page(records) & F.col("length_ok")).select(
-        "file_path", "record_no", "warc_type", "url", "raw_text"
-    )
+def pages(records: DataFrame, record_types: list[str] | None = None) -> DataFrame:
+    """Page rows: file_path, record_no, warc_type, url, raw_text.
+
+    Every type except archive-info becomes a page by default; ``record_types``
+    (lower-case names such as ``["conversion"]``) narrows that to the listed types.
+    """
+    keep = is_page(records) & F.col("length_ok")
+    if record_types is not None:
+        keep = keep & F.lower(F.col("warc_type")).isin(list(record_types))
+    return parsed_records(records).filter(keep).select("file_path", "record_no", "warc_type", "url", "raw_text")
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -61,3 +61,15 @@ def test_chunk_status_priorities(spark):
     got = {(r.chunk_name, r.status, r.n_paths) for r in acq.chunk_status(manifest, ledger, staged).collect()}
     assert got == {("done.wet.gz", "done", 1), ("staged.wet.gz", "staged", 1), ("damaged.wet.gz", "damaged", 1),
                    ("dl.wet.gz", "downloading", 1), ("pending.wet.gz", "pending", 2)}
+
+
+def test_text_manifest_and_ledger(spark, tmp_path):
+    manifest = tmp_path / "wet.paths.gz"
+    manifest.write_bytes(gzip.compress(b"a/b/c1.wet.gz\n  a/b/c2.wet.gz \r\n\n a/b/c1.wet.gz\n"))
+    lines = acq.read_manifest_text(spark, str(manifest), "C")
+    chunks = sorted((r.chunk_path, r.first_line_no) for r in acq.manifest_chunks(lines).collect())
+    assert chunks == [("a/b/c1.wet.gz", 0), ("a/b/c2.wet.gz", 1)]
+    ledger = tmp_path / "ledger.txt"
+    ledger.write_text("c1.wet.gz\n c1.wet.gz\r\n\n")
+    assert [r.chunk_name for r in acq.ledger_names(acq.read_ledger_text(spark, str(ledger))).collect()] == ["c1.wet.gz"]
+    assert acq.read_ledger_text(spark, str(tmp_path / "missing.txt")).count() == 0

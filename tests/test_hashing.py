@@ -42,3 +42,14 @@ def test_minhash_pairs_are_true_pairs_with_high_recall(spark, data_dir):
     assert set(approx) <= set(exact)
     assert all(abs(approx[k] - exact[k]) < 1e-12 for k in approx)
     assert len(approx) >= 0.999 * len(exact)
+
+
+def test_feature_and_signature_jobs(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    feats = dedup_jobs.hashed_term_frequencies(spark, tables).collect()
+    sigs = dedup_jobs.minhash_signatures(spark, tables).collect()
+    assert len(feats) == len(sigs)
+    assert sum(len(f.features) == 0 for f in feats) == sum(s.signature is None for s in sigs)
+    for s in sigs:
+        if s.signature is not None:
+            assert len(s.signature) == 5 and all(0 <= v < 2038074743 for v in s.signature)
