@@ -104,6 +104,10 @@ def _record_batches(with_text: bool):
                                  "length_ok", "raw_text"):
                         cols[name].append(None)
                     continue
+                cols["file_path"].append(path)
+                for name in ("file_error", "record_no", "headers", "warc_type", "url", "content_length",
+                             "length_ok", "raw_text"):
+                    cols[name].append(None)
                 for rec in warc.parse_records(content, with_text=with_text):
                     cols["file_path"].append(path)
                     cols["file_error"].append(None)
@@ -126,12 +130,12 @@ def _record_batches(with_text: bool):
 
 
 def archive_records(staged: DataFrame, with_text: bool = True) -> DataFrame:
-    """Every record of every ``.wet.gz`` file, plus one row per damaged file.
+    """Every record of every ``.wet.gz`` file, plus one status row per file.
 
-    Record rows have ``file_error`` null; a file that does not inflate completely
-    yields a single row with ``record_no`` null and ``file_error`` set, and none of
-    its records. ``raw_text`` is null when ``with_text`` is false or the record's
-    length is not numeric.
+    A file that inflates completely gives a status row (``record_no`` and
+    ``file_error`` null) and one row per record; a file that does not gives only a
+    status row with ``file_error`` set. ``raw_text`` is null when ``with_text`` is
+    false or the record's length is not numeric.
     """
     ship_package(staged.sparkSession)
     return spread(finished_archives(staged).select("path", "content"), 1).mapInArrow(
@@ -146,7 +150,12 @@ def is_page(records: DataFrame) -> F.Column:
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """Record rows of files that inflated completely."""
-    return records.filter(F.col("file_error").isNull())
+    return records.filter(F.col("file_error").isNull() & F.col("record_no").isNotNull())
+
+
+def complete_files(records: DataFrame) -> DataFrame:
+    """Paths (``file_path``) of the files that inflated completely."""
+    return records.filter(F.col("file_error").isNull() & F.col("record_no").isNull()).select("file_path")
 
 
 def pages(records: DataFrame, record_types: list[str] | None = None) -> DataFrame:
