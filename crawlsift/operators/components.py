@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.session import materialize
+from crawlsift.session import discard, materialize
 
 
 class ComponentsNotConverged(RuntimeError):
@@ -77,7 +77,8 @@ def component_labels(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: i
     """(g, url, component_id) for every vertex that has an edge; component_id is the component's smallest url."""
     e = materialize(_orient(edges, a, b), "components-edges")
     for round_no in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)), f"components-round{round_no}")
+        previous, e = e, materialize(_small_star(_large_star(e)), f"components-round{round_no}")
+        discard(previous)
         if _is_star_forest(e):
             return e.select("g", F.col("hi").alias("url"), F.col("lo").alias("component_id")).union(
                 e.select("g", F.col("lo").alias("url"), F.col("lo").alias("component_id")).distinct()

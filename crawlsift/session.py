@@ -10,6 +10,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[int] = set()
+_MADE: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -90,4 +91,18 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _MADE.add(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._crawlsift_path = path
+    return out
+
+
+def discard(df) -> None:
+    """Delete the table behind a DataFrame returned by ``materialize`` in this run (nothing else)."""
+    path = getattr(df, "_crawlsift_path", None)
+    if path is None or path not in _MADE:
+        return
+    spark = df.sparkSession
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+    _MADE.discard(path)

@@ -158,8 +158,8 @@ def complete_files(records: DataFrame) -> DataFrame:
     return records.filter(F.col("file_error").isNull() & F.col("record_no").isNull()).select("file_path")
 
 
-def pages(records: DataFrame, record_types: list[str] | None = None) -> DataFrame:
-    """Page rows: file_path, record_no, warc_type, url, raw_text.
+def pages(records: DataFrame, record_types: list[str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Page rows: file_path, record_no, warc_type, url, raw_text (and any ``extra`` columns).
 
     Every type except archive-info becomes a page by default; ``record_types``
     (lower-case names such as ``["conversion"]``) narrows that to the listed types.
@@ -167,7 +167,9 @@ def pages(records: DataFrame, record_types: list[str] | None = None) -> DataFram
     keep = is_page(records) & F.col("length_ok")
     if record_types is not None:
         keep = keep & F.lower(F.col("warc_type")).isin(list(record_types))
-    return parsed_records(records).filter(keep).select("file_path", "record_no", "warc_type", "url", "raw_text")
+    return parsed_records(records).filter(keep).select(
+        "file_path", "record_no", "warc_type", "url", "raw_text", *extra
+    )
 
 
 def quarantine(records: DataFrame) -> DataFrame:
