@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import jaccard_distance
+from crawlsift.session import discard, materialize
 
 # Slack applied to the similarity bound so that floating-point rounding in the
 # final check (``1 - 9/10`` is just below 0.1) can never be cut by a filter.
@@ -70,8 +71,16 @@ def set_id(elems: Column) -> Column:
 
 
 def collapse_sets(rows: DataFrame, elems: str = "elems") -> tuple[DataFrame, DataFrame]:
-    """Collapse linkable rows (g, url, elems) into distinct sets and set membership."""
-    keyed = rows.select("g", "url", F.col(elems).alias("elems"), set_id(F.col(elems)).alias("set_id"))
+    """Collapse linkable rows (g, url, elems) into distinct sets and set membership.
+
+    The keyed rows and the distinct sets are each written once: every later step
+    (membership, index keys, owners, verification, pair expansion) reads them
+    instead of tokenizing and grouping again.
+    """
+    keyed = materialize(
+        rows.select("g", "url", F.col(elems).alias("elems"), set_id(F.col(elems)).alias("set_id")),
+        "similarity-rows",
+    )
     members = keyed.select("g", "set_id", "url").distinct()
     sets = (
         keyed.groupBy("g", "set_id")
@@ -87,7 +96,7 @@ def collapse_sets(rows: DataFrame, elems: str = "elems") -> tuple[DataFrame, Dat
             .otherwise(F.concat(F.lit("s"), F.hex("set_id"))),
         )
     )
-    return members, sets
+    return members, materialize(sets, "similarity-sets")
 
 
 def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
@@ -173,6 +182,8 @@ def set_similarity_join(rows: DataFrame, threshold: float = 0.1, elems: str = "e
     """
     members, sets = collapse_sets(rows, elems)
     keys = keys_fn(sets) if keys_fn is not None else prefix_keys(sets, threshold)
+    keys = materialize(keys, "similarity-keys")
     pairs = candidate_pairs(keys, threshold, chunk_size)
-    links = verify_pairs(pairs, sets, threshold)
+    links = materialize(verify_pairs(pairs, sets, threshold), "similarity-links")
+    discard(keys)
     return SetJoin(members=members, sets=sets, links=links)
