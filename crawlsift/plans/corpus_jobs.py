@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import base_name, tokenize, word_count
+from crawlsift.session import spread
 from crawlsift.sources.tables import read_table
 
 DEFAULT_LANGUAGES = ("ru", "uk", "it", "de", "el")
@@ -23,6 +24,11 @@ def _docs(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "crawl_docs")
 
 
+def _token_docs(spark: SparkSession, tables: str) -> DataFrame:
+    """The corpus for token-heavy jobs, spread over the cores if it arrives in too few partitions."""
+    return spread(read_table(spark, tables, "crawl_docs"))
+
+
 def filter_languages(docs: DataFrame, languages=DEFAULT_LANGUAGES) -> DataFrame:
     """Rows whose language is on the allow-list (exact, case-sensitive); null never passes."""
     return docs.filter(F.col("language").isin(list(languages)))
@@ -193,7 +199,7 @@ FROM crawl_docs GROUP BY url HAVING count(*) >= 2
 
 def tokenize_docs(spark: SparkSession, tables: str) -> DataFrame:
     """Every row's tokens under the near-duplicate token rule."""
-    return _docs(spark, tables).select("url", "processed_at", tokenize(F.col("raw_text")).alias("tokens"))
+    return _token_docs(spark, tables).select("url", "processed_at", tokenize(F.col("raw_text")).alias("tokens"))
 
 
 TOKENS_SQL = r"""
@@ -215,7 +221,7 @@ TOKENIZE_SQL = "WITH " + LOWERED_DOCS_SQL + "SELECT url, processed_at, tokens FR
 
 def token_count(spark: SparkSession, tables: str) -> DataFrame:
     """Number of non-empty tokens of every row."""
-    return _docs(spark, tables).select(
+    return _token_docs(spark, tables).select(
         "url", "processed_at", "language", word_count(tokenize(F.col("raw_text"))).alias("token_count")
     )
 
@@ -239,7 +245,7 @@ def token_frequency_table(docs: DataFrame) -> DataFrame:
 
 def token_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """How often each token occurs in each language, and in how many rows."""
-    return token_frequency_table(_docs(spark, tables))
+    return token_frequency_table(_token_docs(spark, tables))
 
 
 TOKEN_FREQUENCIES_SQL = "WITH " + LOWERED_DOCS_SQL + """,
@@ -263,7 +269,7 @@ def top_tokens(freq: DataFrame, k: int = 20) -> DataFrame:
 
 def top_tokens_per_language(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The twenty most frequent tokens of each language."""
-    docs = _docs(spark, tables)
+    docs = _token_docs(spark, tables)
     words = docs.select("language", F.explode(F.filter(tokenize(F.col("raw_text")), lambda t: t != F.lit(""))).alias("token"))
     freq = words.groupBy("language", "token").agg(F.count(F.lit(1)).alias("count"))
     return top_tokens(freq, k)
@@ -280,7 +286,7 @@ SELECT language, rank::INTEGER AS rank, token, count FROM (
 
 def corpus_language_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per language: documents, distinct urls, empty documents and token statistics."""
-    docs = _docs(spark, tables).select("language", "url", word_count(tokenize(F.col("raw_text"))).alias("tc"))
+    docs = _token_docs(spark, tables).select("language", "url", word_count(tokenize(F.col("raw_text"))).alias("tc"))
     per_url = docs.groupBy("language", "url").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.sum(F.when(F.col("tc") == 0, 1).otherwise(0)).alias("n_empty"),
