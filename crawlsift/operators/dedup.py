@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from crawlsift.functions.hashing import NUM_FEATURES, hashed_features
 from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize
 from crawlsift.operators.components import component_labels, label_vertices
-from crawlsift.operators.similarity import SetJoin, set_similarity_join
-from crawlsift.session import spread
+from crawlsift.operators.similarity import (SetJoin, candidate_pairs, collapse_sets, leader_pairs, prefix_keys,
+                                            set_similarity_join, verify_pairs)
+from crawlsift.session import materialize, spread
 
 DOC_COLUMNS = ["url", "raw_text", "file_path", "processed_at", "language"]
 ORDER_FIELDS = ["processed_at", "url", "file_path", "raw_text"]
@@ -64,10 +65,9 @@ def bucket_rows(docs: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
 
 @dataclass
 class DuplicateGraph:
-    """All intermediate products of clustering one corpus."""
+    """Prepared rows and the component label of every vertex."""
 
     rows: DataFrame          # DOC_COLUMNS + g, elems, linkable
-    join: SetJoin            # distinct sets, their members and verified set links
     vertex_labels: DataFrame  # g, url, component_id for every vertex
 
     def clustered(self) -> DataFrame:
@@ -75,25 +75,49 @@ class DuplicateGraph:
         return self.rows.join(self.vertex_labels, ["g", "url"])
 
 
+def _link_edges(links: DataFrame, reps: DataFrame) -> DataFrame:
+    """Set links as edges between the sets' smallest urls."""
+    return (
+        links.join(reps.withColumnRenamed("set_id", "set_a").withColumnRenamed("rep_url", "a"), ["g", "set_a"])
+        .join(reps.withColumnRenamed("set_id", "set_b").withColumnRenamed("rep_url", "b"), ["g", "set_b"])
+        .filter(F.col("a") != F.col("b"))
+        .select("g", "a", "b")
+    )
+
+
 def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_size: int = 1024) -> DuplicateGraph:
-    """Similarity join, component edges and component labels for prepared rows."""
+    """Component labels of all vertices of prepared rows, found without enumerating all similar pairs.
+
+    Components only need enough verified links to connect, so the links are found
+    in two rounds. Round one checks every set against the leader (smallest set) of
+    each of its two rarest index keys, which is linear, and labels components.
+    Round two generates the usual prefix-filter candidates, but only between sets
+    of *different* round-one components (sets of one component are grouped like the
+    sets of one url). Every similar pair that joins two round-one components is
+    still a candidate, so the final components are exact; a group of near-copies
+    that round one already joined costs no pairs at all.
+    """
     linkable = rows.filter(F.col("linkable")).select("g", "url", "elems")
-    sj = set_similarity_join(linkable, threshold, keys_fn=keys_fn, chunk_size=chunk_size)
-    reps = sj.sets.select("g", "set_id", "rep_url")
+    members, sets = collapse_sets(linkable)
+    keys = materialize(keys_fn(sets) if keys_fn is not None else prefix_keys(sets, threshold), "cluster-keys")
+    reps = sets.select("g", "set_id", "rep_url")
     star_edges = (
-        sj.members.join(reps, ["g", "set_id"])
+        members.join(reps, ["g", "set_id"])
         .filter(F.col("url") != F.col("rep_url"))
         .select("g", F.col("rep_url").alias("a"), F.col("url").alias("b"))
     )
-    link_edges = (
-        sj.links.join(reps.withColumnRenamed("set_id", "set_a").withColumnRenamed("rep_url", "a"), ["g", "set_a"])
-        .join(reps.withColumnRenamed("set_id", "set_b").withColumnRenamed("rep_url", "b"), ["g", "set_b"])
-        .filter(F.col("a") != F.col("b"))
-        .select("g", "a", "b")
+    first_links = verify_pairs(leader_pairs(keys, threshold), sets, threshold)
+    first_edges = materialize(star_edges.union(_link_edges(first_links, reps)), "cluster-edges-first")
+    first_labels = component_labels(first_edges, "a", "b")
+    groups = reps.join(first_labels.withColumnRenamed("url", "rep_url"), ["g", "rep_url"], "left").select(
+        "g", "set_id", F.coalesce("component_id", "rep_url").alias("owner")
+    )
+    second_links = verify_pairs(
+        candidate_pairs(keys.drop("owner").join(groups, ["g", "set_id"]), threshold, chunk_size), sets, threshold
     )
-    labels = component_labels(star_edges.union(link_edges), "a", "b")
+    labels = component_labels(first_edges.union(_link_edges(second_links, reps)), "a", "b")
     vertices = rows.select("g", "url").distinct()
-    return DuplicateGraph(rows=rows, join=sj, vertex_labels=label_vertices(vertices, labels))
+    return DuplicateGraph(rows=rows, vertex_labels=label_vertices(vertices, labels))
 
 
 def token_graph(docs: DataFrame, threshold: float = 0.1) -> DuplicateGraph:

@@ -100,7 +100,10 @@ def collapse_sets(rows: DataFrame, elems: str = "elems") -> tuple[DataFrame, Dat
 
 
 def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
-    """Index keys of every set under prefix filtering: (g, set_id, owner, n, band, key)."""
+    """Index keys of every set under prefix filtering: (g, set_id, owner, n, band, key, rk).
+
+    ``rk`` is the key's position in the set's prefix (1 = the set's rarest element).
+    """
     s_lo, s_band = _bounds(threshold)
     exploded = sets.select("g", "set_id", "n", F.explode("elems").alias("e"))
     freq = exploded.groupBy("g", "e").agg(F.count(F.lit(1)).alias("df"))
@@ -115,7 +118,7 @@ def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
         exploded.join(freq, ["g", "e"])
         .withColumn("rk", rank)
         .filter(F.col("rk") <= prefix_len)
-        .select("g", "set_id", "n", band.cast("int").alias("band"), F.col("e").cast("string").alias("key"))
+        .select("g", "set_id", "n", band.cast("int").alias("band"), F.col("e").cast("string").alias("key"), "rk")
     )
     return prefixes.join(sets.select("g", "set_id", "owner"), ["g", "set_id"])
 
@@ -126,7 +129,30 @@ def minhash_keys(sets: DataFrame, signature: Column) -> DataFrame:
         "g", "set_id", "owner", "n", F.lit(0).alias("band"),
         F.posexplode(signature).alias("pos", "h"),
     ).select("g", "set_id", "owner", "n", "band",
-             F.concat(F.col("pos").cast("string"), F.lit(":"), F.col("h").cast("string")).alias("key"))
+             F.concat(F.col("pos").cast("string"), F.lit(":"), F.col("h").cast("string")).alias("key"),
+             (F.col("pos") + 1).alias("rk"))
+
+
+def leader_pairs(keys: DataFrame, threshold: float, max_rank: int = 2) -> DataFrame:
+    """(g, set_a, set_b): every set paired with the leader (smallest set id) of its rarest keys.
+
+    At most ``max_rank`` pairs per set, so this is linear in the number of sets; it
+    finds the links inside groups of near-copies, which share their rarest elements.
+    """
+    s_lo, _ = _bounds(threshold)
+    first = keys.filter(F.col("rk") <= max_rank)
+    leaders = first.groupBy("g", "key", "band").agg(F.min(F.struct("set_id", "n")).alias("lead"))
+    return (
+        first.join(leaders, ["g", "key", "band"])
+        .filter(F.col("set_id") != F.col("lead.set_id"))
+        .filter(F.least("n", "lead.n") >= F.lit(s_lo) * F.greatest("n", "lead.n"))
+        .select(
+            "g",
+            F.least("set_id", "lead.set_id").alias("set_a"),
+            F.greatest("set_id", "lead.set_id").alias("set_b"),
+        )
+        .distinct()
+    )
 
 
 def candidate_pairs(keys: DataFrame, threshold: float, chunk_size: int = 1024) -> DataFrame:
