@@ -57,3 +57,20 @@ def test_chunked_postings_are_bounded(spark):
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
     hub_keys = keys.filter(F.col("owner") == "uhttps://hub.test/news").groupBy("key").count()
     assert hub_keys.agg(F.max("count")).first()[0] == 200
+
+
+def test_near_copy_group_costs_linear_round_one(spark):
+    from crawlsift.operators.similarity import leader_pairs
+
+    base = [f"w{i}" for i in range(40)]
+    # one page copied under many urls, each copy with one word of its own
+    rows = [(f"https://site{i:04d}.test/", " ".join(base + [f"own{i}"]), "f", T0, "de") for i in range(150)]
+    rows += [("https://lone.test/", "nothing in common here", "f", T0, "de")]
+    docs = spark.createDataFrame(rows, CRAWL_DOCS)
+    prepared = dedup.token_rows(docs).filter("linkable").select("g", "url", "elems")
+    _, sets = collapse_sets(prepared)
+    keys = prefix_keys(sets, 0.1)
+    assert leader_pairs(keys, 0.1).count() <= 2 * 151
+    got = sorted(((r.component_id, r.url, r.raw_text, r.file_path, r.processed_at, r.language, tuple(r.all_urls))
+                  for r in dedup.near_duplicate_removal(docs).collect()), key=repr)
+    assert got == clusters(rows)
