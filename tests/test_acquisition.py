@@ -11,6 +11,7 @@ def test_fetch_one_retries_validates_and_skips(tmp_path):
     remote = tmp_path / "remote"
     remote.mkdir()
     (remote / "good.wet.gz").write_bytes(gzip.compress(b"WARC/1.0\r\n"))
+    # an error page instead of gzip data, made up for this test
     (remote / "bad.wet.gz").write_bytes(b"<html>not found</html>")
     staging = tmp_path / "staging"
     staging.mkdir()

@@ -75,12 +75,14 @@ def test_cr_only_and_lf_only_line_ends():
 
 
 def test_invalid_utf8_is_replaced():
+    # invalid UTF-8 bytes made up for this test
     body = b"ok\xff\xfeend"
     raw = _rec(f"WARC/1.0\r\nWARC-Target-URI: u\r\nContent-Length: {len(body)}", body)
     assert _parse(raw)[0].text == "ok��end"
 
 
 def test_validation():
+    # damaged gzip data below is made up for this test
     good = gzip.compress(b"abc")
     assert warc.validate(good) is None
     assert warc.validate(good + good) is None
@@ -102,6 +104,7 @@ def test_any_unicode_text_round_trips(texts):
 
 
 def test_spark_records_and_quarantine(spark):
+    # archives made up for this test: one good, one with a non-numeric length, one truncated
     good = warc.build_archive([("conversion", "u1", "Ελληνικά"), ("response", "u2", "b")])
     bad_len = gzip.compress(_rec("WARC/1.0\r\nWARC-Target-URI: u3\r\nContent-Length: x"))
     truncated = good[:-10]
