@@ -15,12 +15,16 @@ groups. The join works on *distinct sets*, not rows:
    sets with Jaccard similarity >= s always share an indexed element, so the join
    is exact. Sets are also banded by size (sizes of similar sets differ by at most
    a factor 1/s) so a common element only pairs sets of compatible size.
-4. Posting lists are cut into chunks of at most ``chunk_size`` sets per owner, so
-   no row ever holds an unbounded list.
+4. Posting lists are hashed into chunks of about ``chunk_size`` sets per owner
+   (more chunks for longer lists), so no row ever holds an unbounded list.
 5. Candidate pairs are verified on the full sets with the exact double expression
    ``1 - |A ∩ B| / |A ∪ B| < threshold``.
 
-An approximate MinHash key generator (``minhash_keys``) can replace step 3.
+The keyed rows, distinct sets, index keys and verified links are each written
+once as tables under the checkpoint folder, since several later steps read them.
+An approximate MinHash key generator (``minhash_keys``) can replace step 3, and
+``leader_pairs`` gives the linear first round used when only connectivity is
+needed (see ``crawlsift.operators.dedup.build_graph``).
 """
 
 from __future__ import annotations
