@@ -80,7 +80,7 @@ def validate_archives(staged: DataFrame) -> DataFrame:
     return spread(staged.select("path", "content"), 1).mapInArrow(_validate_batches, VALIDITY_SCHEMA)
 
 
-def _record_batches(with_text: bool):
+def _record_batches(with_text: bool, strict: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = {f.name: [] for f in _ARROW_RECORDS}
         size = 0
@@ -97,6 +97,8 @@ def _record_batches(with_text: bool):
             for i, path in enumerate(paths):
                 content = contents[i].as_py()
                 error = warc.validate(content)
+                if error is not None and strict:
+                    raise warc.ArchiveError(f"{path}: {error}")
                 if error is not None:
                     for name, value in (("file_path", path), ("file_error", error)):
                         cols[name].append(value)
@@ -108,7 +110,7 @@ def _record_batches(with_text: bool):
                 for name in ("file_error", "record_no", "headers", "warc_type", "url", "content_length",
                              "length_ok", "raw_text"):
                     cols[name].append(None)
-                for rec in warc.parse_records(content, with_text=with_text):
+                for rec in warc.parse_records(content, with_text=with_text, strict=strict):
                     cols["file_path"].append(path)
                     cols["file_error"].append(None)
                     cols["record_no"].append(rec.record_no)
@@ -129,17 +131,18 @@ def _record_batches(with_text: bool):
     return run
 
 
-def archive_records(staged: DataFrame, with_text: bool = True) -> DataFrame:
+def archive_records(staged: DataFrame, with_text: bool = True, strict: bool = False) -> DataFrame:
     """Every record of every ``.wet.gz`` file, plus one status row per file.
 
     A file that inflates completely gives a status row (``record_no`` and
     ``file_error`` null) and one row per record; a file that does not gives only a
     status row with ``file_error`` set. ``raw_text`` is null when ``with_text`` is
-    false or the record's length is not numeric.
+    false or the record's length is not numeric. With ``strict`` the job fails on the
+    first damaged file or non-numeric length instead.
     """
     ship_package(staged.sparkSession)
     return spread(finished_archives(staged).select("path", "content"), 1).mapInArrow(
-        _record_batches(with_text), RECORD_SCHEMA
+        _record_batches(with_text, strict), RECORD_SCHEMA
     )
 
 

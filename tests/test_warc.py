@@ -120,3 +120,14 @@ def test_spark_records_and_quarantine(spark):
     valid = {r.path: r.is_valid for r in archives.validate_archives(staged).collect()}
     assert valid == {"s/a.wet.gz": True, "s/b.wet.gz": True, "s/c.wet.gz": False,
                      "s/d.wet.gz.tmp": True, "s/e.txt": True}
+
+
+def test_strict_mode_fails_on_damage(spark):
+    import pytest
+
+    # a truncated archive, made up for this test
+    truncated = warc.build_archive([("conversion", "u1", "text")])[:-10]
+    staged = spark.createDataFrame([("s/a.wet.gz", truncated)], "path string, content binary")
+    assert archives.quarantine(archives.archive_records(staged)).count() == 1
+    with pytest.raises(Exception, match="ArchiveError"):
+        archives.archive_records(staged, strict=True).count()
