@@ -86,7 +86,7 @@ def _link_edges(links: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_size: int = 1024,
-                pair_budget: int = 32) -> DuplicateGraph:
+                pair_budget: int = 8) -> DuplicateGraph:
     """Component labels of all vertices of prepared rows, found without enumerating all similar pairs.
 
     Components only need enough verified links to connect. When the index is
