@@ -111,3 +111,13 @@ def staging_inventory(spark: SparkSession, tables: str) -> DataFrame:
             .cast("bigint").alias("n_pages"),
         )
     )
+
+
+def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per reason (damaged archive or non-numeric length): files and records set aside."""
+    q = archives.quarantine(archives.archive_records(_staged(spark, tables), with_text=False))
+    kind = F.when(F.col("record_no").isNull(), "damaged archive").otherwise("non-numeric length")
+    return q.groupBy(kind.alias("reason_kind")).agg(
+        F.count_distinct("file_path").alias("n_files"),
+        F.sum(F.col("record_no").isNotNull().cast("bigint")).alias("n_records"),
+    )

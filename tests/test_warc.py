@@ -131,3 +131,19 @@ def test_strict_mode_fails_on_damage(spark):
     assert archives.quarantine(archives.archive_records(staged)).count() == 1
     with pytest.raises(Exception, match="ArchiveError"):
         archives.archive_records(staged, strict=True).count()
+
+
+def test_quarantine_summary(spark, data_dir):
+    import os
+
+    from crawlsift.plans.archive_jobs import quarantine_summary, wet_parse_quarantine
+
+    tables = os.path.join(data_dir, "sf0.01")
+    detail = wet_parse_quarantine(spark, tables).collect()
+    summary = {r.reason_kind: (r.n_files, r.n_records) for r in quarantine_summary(spark, tables).collect()}
+    damaged = [r for r in detail if r.record_no is None]
+    bad_records = [r for r in detail if r.record_no is not None]
+    if damaged:
+        assert summary["damaged archive"] == (len(damaged), 0)
+    if bad_records:
+        assert summary["non-numeric length"] == (len({r.file_path for r in bad_records}), len(bad_records))
