@@ -10,8 +10,9 @@ Large groups of similar documents never turn into all their pairs:
 1. documents with equal sets collapse to one representative;
 2. in each band bucket every member is compared with one leader, and confirmed links are merged;
 3. only documents whose bucket still spans several components are searched further, through an
-   index of each set's rarest shingles. Two sets that are similar enough must share one of those
-   (prefix filtering), so no link is lost, and documents that merely stem from one original share none.
+   index of each set's rarest shingles. Two sets that are similar enough must share one of those, and
+   early enough for the rest to agree (prefix and positional filtering), so no link is lost, while
+   documents that merely stem from one original are seldom compared.
 """
 
 from __future__ import annotations
@@ -123,15 +124,16 @@ def _rarest(counts: np.ndarray, percent: int):
             ids, root = batch.column("doc_id").to_numpy(), batch.column("root").to_numpy()
             lists = batch.column("shingles")
             ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-            keys, of = [], []
+            keys, of, rank = [], [], []
             for i in range(len(ids)):
                 s = values[ends[i] : ends[i + 1]]
                 take = len(s) - math.ceil(len(s) * percent / 100) + 1
                 keys.append(s[np.lexsort((s, counts[s & (_RARITY_BUCKETS - 1)]))[:take]])
                 of.append(np.full(take, i))
+                rank.append(np.arange(take))
             of = np.concatenate(of)
             size = np.diff(ends)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids[of]), pa.array(root[of]), pa.array(size[of].astype(np.int64))], ["key", "doc_id", "root", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids[of]), pa.array(root[of]), pa.array(size[of].astype(np.int64)), pa.array(np.concatenate(rank))], ["key", "doc_id", "root", "size", "rank"])
 
     return run
 
@@ -160,7 +162,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     buckets = stored(members.groupBy("key").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n"), "near-buckets")
     in_buckets = stored(members.join(buckets, "key"), "near-members")
     wanted = in_buckets.select(F.col("rep").alias("doc_id")).distinct()
-    sets = stored(in_arrow(keyed(docs, id_col, text_col).join(wanted, "doc_id", "left_semi"), _sets(width), "doc_id long, shingles array<long>"), "near-sets")
+    sets = stored(in_arrow(keyed(docs, id_col, text_col).join(wanted.hint("merge"), "doc_id", "left_semi"), _sets(width), "doc_id long, shingles array<long>"), "near-sets")
 
     led = in_buckets.filter("rep <> leader").select(F.col("leader").alias("a"), F.col("rep").alias("b")).distinct()
     links = stored(_confirmed(led, sets, percent), "near-led")
@@ -174,14 +176,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     slot = F.expr(f"shingle & {_RARITY_BUCKETS - 1}")
     for row in open_sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toLocalIterator():
         counts[row["slot"]] = row["count"]
-    rare = stored(in_arrow(open_sets, _rarest(counts, percent), "key long, doc_id long, root long, size long"), "near-rarest")
+    rare = stored(in_arrow(open_sets, _rarest(counts, percent), "key long, doc_id long, root long, size long, rank long"), "near-rarest")
     one, other = rare.alias("one"), rare.alias("other")
-    across = one.join(other, F.expr(f"one.key = other.key and one.doc_id < other.doc_id and one.root <> other.root and 100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)"))
-    more = _confirmed(across.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct(), sets, percent)
-    labels = stored(_labels(stored(links.union(more), "near-links")), "near-labels")
+    # all that the two sets share comes at or after their first shared shingle
+    enough = f"{100 + percent} * least(one.size - one.rank, other.size - other.rank) >= {percent} * (one.size + other.size)"
+    across = one.join(other, F.expr(f"one.key = other.key and one.doc_id < other.doc_id and one.root <> other.root and {enough}"))
+    more = stored(_confirmed(across.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct(), sets, percent), "near-links")
+    labels = roots if more.isEmpty() else stored(_labels(links.union(more)), "near-labels")
 
     group_of = stored(classes.join(labels.withColumnRenamed("doc_id", "rep"), "rep", "left").select(*same_set, F.coalesce("root", "rep").alias("root")), "near-groups")
-    for table in (in_buckets, buckets, sets, links, roots, open_docs, rare, labels, classes):
+    for table in (in_buckets, buckets, sets, links, roots, open_docs, rare, more, labels, classes):
         discard(table)
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("root")), F.col("doc_id"))
     return (
