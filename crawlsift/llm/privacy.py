@@ -38,7 +38,9 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9]){12}", r"[0-9](?:[ -]?[0-9])++"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
-_SPAN = "array<struct<start:int,end:int,value:string>>"
+_SPAN = "array<struct<start:int,end:int,value:string,context:string>>"
+
+_BLOCK = 256
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -73,49 +75,62 @@ def _each(kinds: list[str], make: Callable[[str, Column], Column]) -> Column:
     return F.concat(*[of(kind) for kind in kinds])
 
 
-def _located(pieces: Column, values: Column) -> Column:
-    """Matches with their places: what stands between them and the matches make up the whole text."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+def _located(pieces: Column, values: Column, reach: int = 0) -> Column:
+    """Matches with their places: what stands between them and the matches make up the whole text.
+
+    ``context`` has up to ``reach`` characters on either side, not past the neighbouring matches.
+    """
+    none = F.array().cast(_SPAN)
+
+    def one(done: Column, match: Column) -> Column:
+        begin = done["at"] + F.length(match["before"])
+        end = begin + F.length(match["value"])
+        context = F.concat_ws(" ", F.substring(match["before"], -reach, reach), F.substring(match["after"], 1, reach))
+        span = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"), context.alias("context"))
+        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+
+    def some(done: Column, block: Column) -> Column:
+        def joined(found: Column) -> Column:
+            return F.struct(found["at"].alias("at"), F.array_append(done["spans"], found["spans"]).alias("spans"))
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["piece"])
-        end = begin + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(done["spans"], F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("spans"))
+        return F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), one, joined)
 
-    pairs = F.zip_with(F.slice(pieces, 1, F.size(values)), values, lambda piece, value: F.struct(piece.alias("piece"), value.alias("value")))
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    n = F.size(values)
+    around = F.zip_with(F.slice(pieces, 1, n), F.slice(pieces, 2, n), lambda before, after: F.struct(before.alias("before"), after.alias("after")))
+    matches = F.zip_with(around, values, lambda a, value: F.struct(a["before"].alias("before"), a["after"].alias("after"), value.alias("value")))
+    # appending copies an array, so matches are taken in blocks
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((n - 1) / _BLOCK).cast("int")), lambda b: F.slice(matches, b * _BLOCK + 1, _BLOCK))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    return F.aggregate(blocks, start, some, lambda done: F.flatten(done["spans"]))
 
 
-def with_pattern_spans(rows: DataFrame) -> DataFrame:
+def with_pattern_spans(rows: DataFrame, reach: int = 0) -> DataFrame:
     """``rows`` (with a column text) and one column of valid spans for each kind."""
     for kind in KINDS:
         hint = F.contains("text", F.lit(kind.hint)) if kind.hint == "@" else F.col("text").rlike(kind.hint)
         rows = rows.withColumn(f"_{kind.name}", F.when(hint, F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))))
     for kind in KINDS:
         values = F.col(f"_{kind.name}")
-        found = F.when(F.size(values) > 0, F.filter(_located(F.split("text", kind.pattern, -1), values), _checked(kind.name)))
+        found = F.when(F.size(values) > 0, F.filter(_located(F.split("text", kind.pattern, -1), values, reach), _checked(kind.name)))
         rows = rows.withColumn(kind.name, F.coalesce(found, F.array().cast(_SPAN)))
     return rows.drop(*[f"_{kind.name}" for kind in KINDS])
 
 
 def _entities(spans: DataFrame) -> DataFrame:
-    """One row per document and protected entity, with the place of each mention."""
-    every = _each([k.name for k in KINDS], lambda kind, s: F.struct(F.concat(F.lit(kind + ":"), F.lower(s["value"])).alias("entity"), s["start"].alias("start"), s["end"].alias("end")))
-    return spans.filter(" + ".join(f"size({k.name})" for k in KINDS) + " > 0").select("doc_id", "print", F.explode(every).alias("e"), "text").select("doc_id", "print", "e.*", "text")
+    """(print, entity, context) for every mention of a protected entity; ``print`` names the text."""
+    kinds = [k.name for k in KINDS]
+    every = _each(kinds, lambda kind, s: F.struct(F.concat(F.lit(kind + ":"), F.lower(s["value"])).alias("entity"), s["context"].alias("context")))
+    return spans.filter(" + ".join(f"size({k})" for k in kinds) + " > 0").select("print", F.explode(every).alias("mention")).select("print", "mention.*")
 
 
-_WORDS = "[^\\x20\\x09-\\x0D]+"
 _TERM = "[\\p{L}][\\p{L}'-]*"
 
 
-def disclosing_terms(docs: DataFrame, mentions: DataFrame, reach: int, threshold: float, least_contexts: int) -> DataFrame:
-    """(entity, term) for terms that give an entity away; ``docs`` are distinct texts with their print."""
-    context = F.concat_ws(
-        " ", F.substring("text", F.greatest(F.col("start") - reach + 1, F.lit(1)), F.least(F.col("start"), F.lit(reach))), F.substring("text", F.col("end") + 1, F.lit(reach))
-    )
-    near = mentions.select("entity", "print", context.alias("context")).withColumn("context_print", F.xxhash64("context"))
+def disclosing_terms(docs: DataFrame, mentions: DataFrame, threshold: float, least_contexts: int) -> DataFrame:
+    """(entity, term) for terms that give an entity away, from the texts and the entities' mentions in them."""
+    near = mentions.withColumn("context_print", F.xxhash64("context"))
     # a copied passage is one context, whichever texts hold it
-    once = near.groupBy("entity", "context_print").agg(F.min("print").alias("print"), F.first("context").alias("context"))
+    once = near.groupBy("entity", "context_print").agg(F.min("context").alias("context"))
     terms = once.select("entity", "context_print", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term"))
     together = stored(terms.groupBy("entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= least_contexts), "privacy-together")
     candidates = together.select("term").distinct()
@@ -132,7 +147,7 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, reach: int, threshold
 def found(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, threshold: float = 0.9, least_contexts: int = 3, carry: bool = False
 ) -> DataFrame:
-    """One row per document: doc_id, text, email, ip, card, phone and term, each an array of (start, end, value).
+    """One row per document: doc_id, text, email, ip, card, phone and term, each an array of (start, end, value, context).
 
     Places count code points, with the end exclusive. Patterns give the first four; ``term`` has the words
     that disclose an entity of the document: seen in ``least_contexts`` different contexts of ``reach``
@@ -141,10 +156,9 @@ def found(
     """
     extra = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if carry else []
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *extra)
-    spans = with_pattern_spans(rows.withColumn("print", F.xxhash64("text")))
-    mentions = stored(_entities(spans.drop("row")), "privacy-mentions")
-    texts = rows.select("text").withColumn("print", F.xxhash64("text"))
-    telling = disclosing_terms(texts, mentions, reach, threshold, least_contexts)
+    spans = with_pattern_spans(rows.withColumn("print", F.xxhash64("text")), reach)
+    mentions = stored(_entities(spans), "privacy-mentions")
+    telling = disclosing_terms(rows.select("text"), mentions, threshold, least_contexts)
     by_text = mentions.select("print", "entity").distinct().join(telling, "entity").groupBy("print").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     by_text = stored(by_text, "privacy-terms-of-texts")
     joined = spans.join(by_text, "print", "left")
