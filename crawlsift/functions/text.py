@@ -15,6 +15,8 @@ SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 # Characters up to U+0020: what "blank" means for texts, ledger lines and headers.
 _LOW_CHARS = "[\\x00-\\x20]"
+_LOW = "".join(map(chr, range(0x21)))
+_SEPARATORS = " \t\n\x0b\f\r"
 
 
 def tokenize(text: Column) -> Column:
@@ -25,7 +27,7 @@ def tokenize(text: Column) -> Column:
     ``['']``, separator-only text gives ``[]`` and null gives ``[]``.
     """
     lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, SEPARATOR_CLASS + "+\\z", "")
+    trimmed = F.rtrim(lowered, F.lit(_SEPARATORS))
     return (
         F.when(text.isNull(), F.array().cast("array<string>"))
         .when((trimmed == F.lit("")) & (text != F.lit("")), F.array().cast("array<string>"))
@@ -64,7 +66,7 @@ def is_blank(text: Column) -> Column:
 
 def trim_low(text: Column) -> Column:
     """Trim characters up to U+0020 (spaces, tabs, CR, LF, ...) from both ends."""
-    return F.regexp_replace(text, "^" + _LOW_CHARS + "+|" + _LOW_CHARS + "+\\z", "")
+    return F.trim(text, F.lit(_LOW))
 
 
 def base_name(path: Column) -> Column:

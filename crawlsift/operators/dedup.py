@@ -85,20 +85,15 @@ def _link_edges(links: DataFrame, reps: DataFrame) -> DataFrame:
     )
 
 
-def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_size: int = 1024,
-                pair_budget: int = 8) -> DuplicateGraph:
+def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_size: int = 1024) -> DuplicateGraph:
     """Component labels of all vertices of prepared rows, found without enumerating all similar pairs.
 
-    Components only need enough verified links to connect. When the index is
-    balanced, candidate pairs of all shared keys are verified in one round. When
-    some keys are shared by so many sets that the pairs would exceed
-    ``pair_budget`` times the index size (a large group of near-copies under
-    different urls), links are found in two rounds instead: round one checks every
-    set against the leader (smallest set) of each of its two rarest keys, which is
-    linear, and labels components; round two generates candidates only between sets
-    of *different* round-one components (sets of one component are grouped like the
-    sets of one url). Every similar pair that joins two round-one components is
-    still a candidate, so the components are exact either way.
+    Components only need enough verified links to connect. Round one checks every set
+    against the leader (smallest set) of each of its two rarest keys, which is linear,
+    and labels components; round two generates candidates only between sets of
+    *different* round-one components (sets of one component are grouped like the sets
+    of one url). Every similar pair that joins two round-one components is still a
+    candidate, so the components are exact.
     """
     linkable = rows.filter(F.col("linkable")).select("g", "url", "elems")
     members, sets = collapse_sets(linkable)
@@ -110,12 +105,6 @@ def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_siz
         .select("g", F.col("rep_url").alias("a"), F.col("url").alias("b"))
     )
     vertices = rows.select("g", "url").distinct()
-    posting = keys.groupBy("g", "key", "band").agg(F.count(F.lit(1)).alias("c"))
-    volume = posting.agg(F.sum(F.col("c") * F.col("c")).alias("pairs"), F.sum("c").alias("entries")).first()
-    if (volume["pairs"] or 0) <= pair_budget * max(volume["entries"] or 0, 1):
-        links = verify_pairs(candidate_pairs(keys, threshold, chunk_size), sets, threshold)
-        labels = component_labels(star_edges.union(_link_edges(links, reps)), "a", "b")
-        return DuplicateGraph(rows=rows, vertex_labels=label_vertices(vertices, labels))
     first_links = verify_pairs(leader_pairs(keys, threshold), sets, threshold)
     first_edges = materialize(star_edges.union(_link_edges(first_links, reps)), "cluster-edges-first")
     first_labels = component_labels(first_edges, "a", "b")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import base_name, trim_low
-from crawlsift.session import materialize
+from crawlsift.session import materialize, path_exists, work_dir
 from crawlsift.sources import archives
-from crawlsift.sources.tables import read_table
+from crawlsift.sources.tables import CHUNK_LEDGER, read_table
 
 DEFAULT_CRAWL = "WEBARC-2031-09"
 DEFAULT_BASE = "https://archive.example.org"
@@ -92,9 +92,24 @@ def append_to_ledger(update: DataFrame, ledger_folder: str) -> int:
     return count
 
 
-def ledger_append(spark: SparkSession, tables: str) -> DataFrame:
-    """Ledger names plus newly finished chunks, each once, with whether it is new."""
-    return ledger_update(read_table(spark, tables, "chunk_ledger"), finished_chunk_names(read_table(spark, tables, "staged_files")))
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """A ledger table folder as raw entries. Only a folder that doesn't exist counts as empty."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CHUNK_LEDGER)
+    return spark.read.schema("entry string").parquet(folder).select(F.lit(0).cast("bigint").alias("entry_no"), "entry")
+
+
+def ledger_append(spark: SparkSession, tables: str, ledger_folder: str | None = None) -> DataFrame:
+    """Record newly finished chunks; ledger names and those chunks, each once, with whether it was new.
+
+    New names are appended to ``ledger_folder`` (a new work folder by default), which continues
+    the table ``chunk_ledger``; neither's existing entries change. Repeating a call adds nothing.
+    """
+    folder = ledger_folder or work_dir(spark, "ledger")
+    known = read_table(spark, tables, "chunk_ledger").select("entry_no", "entry").unionByName(read_ledger(spark, folder))
+    update = materialize(ledger_update(known, finished_chunk_names(read_table(spark, tables, "staged_files"))), "ledger-update")
+    append_to_ledger(update, folder)
+    return update
 
 
 def staged_chunk_names(staged: DataFrame) -> DataFrame:
@@ -132,7 +147,7 @@ def chunk_status(manifest: DataFrame, ledger: DataFrame, staged: DataFrame) -> D
     validity = archives.validate_archives(archives.finished_archives(staged)).select(
         base_name(F.col("path")).alias("chunk_name"), "is_valid"
     ).groupBy("chunk_name").agg(F.max(F.col("is_valid").cast("int")).alias("any_valid"))
-    partial = staged.filter(F.col("path").endswith(archives.ARCHIVE_SUFFIX + archives.PARTIAL_SUFFIX)).select(
+    partial = staged.filter(F.col("path").endswith(archives.PARTIAL_SUFFIX)).select(
         F.expr("substring(path, 1, length(path) - 4)").alias("p")
     ).select(base_name(F.col("p")).alias("chunk_name"), F.lit(True).alias("partial")).distinct()
     status = (
@@ -220,8 +235,6 @@ def read_manifest_text(spark: SparkSession, path: str, crawl_id: str) -> DataFra
 
 def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain-text ledger (one chunk name per line) as ``(entry_no, entry)``; a missing file gives no rows."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "entry_no bigint, entry string")
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("entry_no"), F.col("value").alias("entry"))

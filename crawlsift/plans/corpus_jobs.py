@@ -25,7 +25,7 @@ def _docs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _token_docs(spark: SparkSession, tables: str) -> DataFrame:
-    """The corpus for token-heavy jobs, spread over the cores if it arrives in too few partitions."""
+    """The corpus for token-heavy jobs, dealt out as the session asks."""
     return spread(read_table(spark, tables, "crawl_docs"))
 
 

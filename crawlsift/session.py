@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 _MADE: set[str] = set()
 
 
@@ -49,7 +49,7 @@ def ship_package(spark: SparkSession) -> None:
     so every worker needs the package. It is zipped and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -66,19 +66,15 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def spread(df, per_core: int = 2):
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+def spread(df):
+    """``df`` dealt over as many partitions as the setting ``spark.crawlsift.inputPartitions`` says.
 
-    Heavy per-row work (tokenising, parsing archives) runs in the scan's tasks; a
-    table written as one big row group would otherwise be processed by one task.
-    Rows are hashed on all their columns, which is deterministic under retries.
-    Inputs that already have enough partitions (every large input) are returned
-    unchanged, so no shuffle is added at scale.
+    Heavy per-row work (tokenising, parsing archives) runs in the scan's tasks, so a table that was
+    written as one big row group is processed by one task. The setting is for such inputs; without
+    it, rows stay where they are. Rows are hashed on all their columns, which is the same after retries.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(target, *df.columns)
+    partitions = df.sparkSession.conf.get("spark.crawlsift.inputPartitions", None)
+    return df.repartition(int(partitions), *df.columns) if partitions else df
 
 
 def materialize(df, name: str):
@@ -97,6 +93,12 @@ def materialize(df, name: str):
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether any store that Spark reads has this path; a store's errors are raised."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def discard(df) -> None:
     """Delete the table behind a DataFrame returned by ``materialize`` in this run (nothing else)."""
     path = getattr(df, "_crawlsift_path", None)

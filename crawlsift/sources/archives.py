@@ -77,7 +77,7 @@ def _validate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def validate_archives(staged: DataFrame) -> DataFrame:
     """(path, is_valid, error): whether each file is complete gzip data."""
     ship_package(staged.sparkSession)
-    return spread(staged.select("path", "content"), 1).mapInArrow(_validate_batches, VALIDITY_SCHEMA)
+    return spread(staged.select("path", "content")).mapInArrow(_validate_batches, VALIDITY_SCHEMA)
 
 
 def _record_batches(with_text: bool, strict: bool = False):
@@ -141,7 +141,7 @@ def archive_records(staged: DataFrame, with_text: bool = True, strict: bool = Fa
     first damaged file or non-numeric length instead.
     """
     ship_package(staged.sparkSession)
-    return spread(finished_archives(staged).select("path", "content"), 1).mapInArrow(
+    return spread(finished_archives(staged).select("path", "content")).mapInArrow(
         _record_batches(with_text, strict), RECORD_SCHEMA
     )
 

@@ -74,3 +74,20 @@ def test_text_manifest_and_ledger(spark, tmp_path):
     ledger.write_text("c1.wet.gz\n c1.wet.gz\r\n\n")
     assert [r.chunk_name for r in acq.ledger_names(acq.read_ledger_text(spark, str(ledger))).collect()] == ["c1.wet.gz"]
     assert acq.read_ledger_text(spark, str(tmp_path / "missing.txt")).count() == 0
+
+
+def test_ledger_append_records_each_name_once(spark, data_dir, tmp_path):
+    tables, folder = f"{data_dir}/sf0.001", str(tmp_path / "ledger")
+    first = acq.ledger_append(spark, tables, folder).collect()
+    new = {r.chunk_name for r in first if r.is_new}
+    assert new and {r.entry for r in spark.read.parquet(folder).collect()} == new
+    again = acq.ledger_append(spark, tables, folder).collect()
+    assert {r.chunk_name for r in again} == {r.chunk_name for r in first} and not any(r.is_new for r in again)
+    assert spark.read.parquet(folder).count() == len(new)
+
+
+def test_any_partial_file_counts_as_downloading(spark):
+    manifest = spark.createDataFrame([(1, "c", "a/part-1.gz")], "line_no bigint, crawl_id string, line string")
+    ledger = spark.createDataFrame([], "entry_no bigint, entry string")
+    staged = spark.createDataFrame([("s/part-1.gz.tmp", b"")], "path string, content binary")
+    assert acq.chunk_status(manifest, ledger, staged).first().status == "downloading"

@@ -71,19 +71,8 @@ def test_near_copy_group_costs_linear_round_one(spark):
     _, sets = collapse_sets(prepared)
     keys = prefix_keys(sets, 0.1)
     assert leader_pairs(keys, 0.1).count() <= 2 * 151
-    graph = dedup.build_graph(dedup.token_rows(docs), 0.1, pair_budget=4)
+    graph = dedup.build_graph(dedup.token_rows(docs), 0.1)
     got = sorted(((r.component_id, r.url, r.raw_text, r.file_path, r.processed_at, r.language, tuple(r.all_urls))
                   for r in dedup.survivors(graph).collect()), key=repr)
     assert got == clusters(rows)
 
-
-def test_both_clustering_rounds_give_the_same_clusters(spark, data_dir):
-    import os
-
-    from crawlsift.sources.tables import read_table
-
-    docs = read_table(spark, os.path.join(data_dir, "odd"), "crawl_docs")
-    rows = dedup.token_rows(docs)
-    one = dedup.survivors(dedup.build_graph(rows, 0.1, pair_budget=10 ** 9))
-    two = dedup.survivors(dedup.build_graph(rows, 0.1, pair_budget=0))
-    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, two.collect()), key=repr)

@@ -37,3 +37,13 @@ def test_trim_host_and_base_name(spark):
     assert _one(spark, url_host, "https://host.test?x=1") == "host.test"
     assert _one(spark, url_host, "no-scheme/path") is None
     assert _one(spark, base_name, "a/b/c.wet.gz") == "c.wet.gz"
+
+
+def test_long_runs_of_spaces_take_linear_time(spark):
+    import time
+
+    spark.range(1).select(tokenize(F.lit("a b"))).collect()
+    text = F.concat(F.lit("a"), F.repeat(F.lit(" "), F.lit(1_000_000)), F.lit("b"))
+    began = time.time()
+    row = spark.range(1).select(F.length(F.array_join(tokenize(text), "")).alias("n"), F.length(trim_low(text)).alias("m")).first()
+    assert (row["n"], row["m"]) == (2, 1_000_002) and time.time() - began < 10
