@@ -137,8 +137,7 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, threshold: float, lea
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
     n_term = stored(words.join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")), "privacy-terms")
     n_entity = once.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = docs.agg(F.count("*").alias("n"))
-    weighed = together.join(n_term, "term").join(n_entity, "entity").crossJoin(F.broadcast(total))  # one row
+    weighed = together.join(n_term, "term").join(n_entity, "entity").withColumn("n", F.lit(docs.count()))
     information = F.log(F.greatest("n", "n_entity") / F.col("n_entity"))
     shared = F.log(F.col("n_both") * F.greatest("n", "n_entity") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
     return weighed.filter((information > 0) & (shared >= threshold * information)).select("entity", "term")
