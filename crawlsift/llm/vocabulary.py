@@ -83,11 +83,19 @@ class WordEndEncoder:
         self.encoding = tiktoken.Encoding("word-end", pat_str="[^\\x00\n]+\\x00|\n|\\x00", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
+    def _marked(self, chunk: str) -> str:
+        """The chunk with each word's end marked; plain words are told without the pattern."""
+        if chunk.isalpha():
+            return chunk + "\0"
+        if chunk[-1:] in ",.!" and chunk[:-1].isalpha():
+            return f"{chunk[:-1]}\0{chunk[-1]}\0"
+        return self._WORDS.sub("\\g<0>\0", chunk)
+
     def _learn(self, chunks: list[str]) -> None:
-        if len(self.known) + len(chunks) > KNOWN_WORDS:
+        if len(self.known) + len(chunks) > 2 * KNOWN_WORDS:
             self.known.clear()
         plain = unicodedata.normalize("NFC", "\n".join(chunks)).replace("\u03a3", "\u03c3").lower()
-        ranks = self.encoding.encode_to_numpy(self._WORDS.sub("\\g<0>\0", plain))
+        ranks = self.encoding.encode_to_numpy("\n".join(map(self._marked, plain.split("\n"))))
         breaks = np.flatnonzero(ranks == 10)
         ids = self.ids[ranks]
         for chunk, start, end in zip(chunks, [0, *(breaks + 1)], [*breaks, len(ids)]):
