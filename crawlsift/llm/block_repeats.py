@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crawlsift.llm.chunks import answered, bucket_count, by_bucket, chunked, once, packed, texts_of, unpacked
-from crawlsift.llm.steps import discard, in_arrow, stored
+from crawlsift.llm.steps import discard, in_arrow, stored, tidy
 from crawlsift.llm.words import Words, mix, powers, words_of
 
 _BASE = 0xD6E8FEB86659FD93
@@ -162,10 +162,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     block = (width + 1) // 2
     chunks = chunked(docs, id_col, text_col, ordered=False)
     buckets = bucket_count(docs)
-    probes = in_arrow(chunks, _probes(block, buckets), _SENT).repartition(buckets, "bucket")
-    hits = stored(in_arrow(probes, _repeated(True), _ANSWER), "block-hits")
-    windows = in_arrow(answered(chunks, hits), _extensions(block, width, buckets), _SENT).repartition(buckets, "bucket")
-    repeats = stored(in_arrow(windows, _repeated(False), _ANSWER), "block-repeats")
+    hits = stored(in_arrow(in_arrow(chunks, _probes(block, buckets), _SENT).repartition(buckets, "bucket"), _repeated(True), _ANSWER), "block-hits")
+    repeats = stored(
+        in_arrow(in_arrow(answered(chunks, hits), _extensions(block, width, buckets), _SENT).repartition(buckets, "bucket"), _repeated(False), _ANSWER), "block-repeats"
+    )
     discard(hits)
+    tidy(docs.sparkSession)
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + (", kept_text string" if with_text else "")
     return in_arrow(answered(chunks, repeats), _kept(width, with_text), schema)

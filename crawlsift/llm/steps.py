@@ -6,24 +6,30 @@ import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.session import discard, materialize, ship_package
 
-__all__ = ["discard", "in_arrow", "keyed", "stored"]
+__all__ = ["discard", "in_arrow", "keyed", "stored", "tidy"]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
-    A lost executor then costs one step, not the job. Collecting garbage afterwards lets Spark
-    delete the shuffle files of the finished step, so disk use is that of the largest step.
+    A lost executor then costs one step, not the job.
+    """
+    tidy(df.sparkSession)
+    return materialize(df, name)
+
+
+def tidy(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, so disk use is that of the largest step.
+
+    It does so once nothing refers to a step's DataFrame, so steps aren't kept in variables.
     """
-    out = materialize(df, name)
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return out
+    spark.sparkContext._jvm.System.gc()
 
 
 def in_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

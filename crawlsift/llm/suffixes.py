@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crawlsift.llm.chunks import answered, bucket_count, by_bucket, chunked, packed, texts_of, unpacked
-from crawlsift.llm.steps import discard, in_arrow, stored
+from crawlsift.llm.steps import discard, in_arrow, stored, tidy
 from crawlsift.llm.words import Texts, mix, powers
 
 GRAM = 32
@@ -336,12 +336,14 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     chunks = chunked(docs, id_col, text_col, ordered=True)
     buckets = bucket_count(docs)
-    sent = in_arrow(chunks, _send(width, buckets), _ANCHORS).repartition(buckets, "bucket")
-    first = stored(in_arrow(sent, _sort_out, _ANSWER), "suffix-anchors")
-    sides = in_arrow(answered(chunks, first.filter("length(open) > 0")), _send_sides(width, buckets), _SIDES).repartition(buckets, "bucket")
-    second = stored(in_arrow(sides, _compare(width), _ANSWER), "suffix-windows")
+    first = stored(in_arrow(in_arrow(chunks, _send(width, buckets), _ANCHORS).repartition(buckets, "bucket"), _sort_out, _ANSWER), "suffix-anchors")
+    second = stored(
+        in_arrow(in_arrow(answered(chunks, first.filter("length(open) > 0")), _send_sides(width, buckets), _SIDES).repartition(buckets, "bucket"), _compare(width), _ANSWER),
+        "suffix-windows",
+    )
     answers = stored(first.union(second), "suffix-answers")
     for table in (first, second):
         discard(table)
+    tidy(docs.sparkSession)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (", kept binary" if with_text else "")
     return in_arrow(answered(chunks, answers), _removed(width, with_text), schema)
