@@ -4,7 +4,9 @@ Vertices are (g, url) and edges never cross groups ``g``. The algorithm is the
 alternating large-star / small-star method (Kiveris et al., "Connected Components
 in MapReduce and Beyond", SoCC 2014): every step is a ``groupBy().min()`` and a
 join, it preserves connectivity, and it converges in O(log² n) rounds to a forest
-of stars whose centres are the smallest vertex of each component. Each round's
+of stars whose centres are the smallest vertex of each component. The minima are
+written before the join: a join whose other side is a stored table can be split
+where one vertex has very many edges, one with a grouping behind it can't. Each round's
 edges are written as a table under the shared checkpoint folder, cutting lineage so
 a lost executor recomputes one round, not the whole history.
 
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.session import discard, materialize
+from crawlsift.session import discard, keep, materialize, temporary_tables
 
 
 class ComponentsNotConverged(RuntimeError):
@@ -39,7 +41,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select("g", F.col("hi").alias("n"), F.col("lo").alias("v")).union(
         e.select("g", F.col("lo").alias("n"), F.col("hi").alias("v"))
     )
-    mins = sym.groupBy("g", "n").agg(F.least(F.min("v"), F.col("n")).alias("m"))
+    mins = materialize(sym.groupBy("g", "n").agg(F.least(F.min("v"), F.col("n")).alias("m")), "components-large-star")
     # every larger neighbour of n is re-linked to the smallest vertex around n
     return (
         e.join(mins.withColumnRenamed("n", "lo"), ["g", "lo"])
@@ -50,7 +52,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("g", "hi").agg(F.min("lo").alias("m"))
+    mins = materialize(e.groupBy("g", "hi").agg(F.min("lo").alias("m")), "components-small-star")
     # n and its smaller neighbours are all linked to the smallest of them
     others = (
         e.join(mins, ["g", "hi"])
@@ -77,7 +79,10 @@ def component_labels(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: i
     """(g, url, component_id) for every vertex that has an edge; component_id is the component's smallest url."""
     e = materialize(_orient(edges, a, b), "components-edges")
     for round_no in range(max_rounds):
-        previous, e = e, materialize(_small_star(_large_star(e)), f"components-round{round_no}")
+        previous = e
+        with temporary_tables():
+            large = materialize(_large_star(e), "components-linked")
+            e = keep(materialize(_small_star(large), f"components-round{round_no}"))
         discard(previous)
         if _is_star_forest(e):
             return e.select("g", F.col("hi").alias("url"), F.col("lo").alias("component_id")).union(

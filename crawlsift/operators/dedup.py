@@ -12,7 +12,8 @@ Work that grows with a hot key is kept off single tasks:
   as a star around their smallest url (linear, not k² edges);
 * the kept row of a cluster is a ``min`` over a struct, an aggregate with a
   map-side partial step, not a window over the whole cluster;
-* joins with one row per cluster on the small side rely on adaptive skew-join splitting.
+* joins with one row per vertex or cluster read that side from a stored table, which lets
+  adaptive execution split a hot key.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from crawlsift.functions.text import has_word_text, jaccard_distance, token_set,
 from crawlsift.operators.components import component_labels, label_vertices
 from crawlsift.operators.similarity import (SetJoin, candidate_pairs, collapse_sets, leader_pairs, prefix_keys,
                                             set_similarity_join, verify_pairs)
-from crawlsift.session import materialize, spread
+from crawlsift.session import keep, materialize, spread, temporary_tables
 
 DOC_COLUMNS = ["url", "raw_text", "file_path", "processed_at", "language"]
 ORDER_FIELDS = ["processed_at", "url", "file_path", "raw_text"]
@@ -95,27 +96,29 @@ def build_graph(rows: DataFrame, threshold: float = 0.1, keys_fn=None, chunk_siz
     of one url). Every similar pair that joins two round-one components is still a
     candidate, so the components are exact.
     """
-    linkable = rows.filter(F.col("linkable")).select("g", "url", "elems")
-    members, sets = collapse_sets(linkable)
-    keys = materialize(keys_fn(sets) if keys_fn is not None else prefix_keys(sets, threshold), "cluster-keys")
-    reps = sets.select("g", "set_id", "rep_url")
-    star_edges = (
-        members.join(reps, ["g", "set_id"])
-        .filter(F.col("url") != F.col("rep_url"))
-        .select("g", F.col("rep_url").alias("a"), F.col("url").alias("b"))
-    )
-    vertices = rows.select("g", "url").distinct()
-    first_links = verify_pairs(leader_pairs(keys, threshold), sets, threshold)
-    first_edges = materialize(star_edges.union(_link_edges(first_links, reps)), "cluster-edges-first")
-    first_labels = component_labels(first_edges, "a", "b")
-    groups = reps.join(first_labels.withColumnRenamed("url", "rep_url"), ["g", "rep_url"], "left").select(
-        "g", "set_id", F.coalesce("component_id", "rep_url").alias("owner")
-    )
-    second_links = verify_pairs(
-        candidate_pairs(keys.drop("owner").join(groups, ["g", "set_id"]), threshold, chunk_size), sets, threshold
-    )
-    labels = component_labels(first_edges.union(_link_edges(second_links, reps)), "a", "b")
-    return DuplicateGraph(rows=rows, vertex_labels=label_vertices(vertices, labels))
+    with temporary_tables():
+        linkable = rows.filter(F.col("linkable")).select("g", "url", "elems")
+        members, sets = collapse_sets(linkable)
+        keys = materialize(keys_fn(sets) if keys_fn is not None else prefix_keys(sets, threshold), "cluster-keys")
+        reps = sets.select("g", "set_id", "rep_url")
+        star_edges = (
+            members.join(reps, ["g", "set_id"])
+            .filter(F.col("url") != F.col("rep_url"))
+            .select("g", F.col("rep_url").alias("a"), F.col("url").alias("b"))
+        )
+        vertices = rows.select("g", "url").distinct()
+        first_links = verify_pairs(leader_pairs(keys, threshold), sets, threshold)
+        first_edges = materialize(star_edges.union(_link_edges(first_links, reps)), "cluster-edges-first")
+        first_labels = component_labels(first_edges, "a", "b")
+        groups = reps.join(first_labels.withColumnRenamed("url", "rep_url"), ["g", "rep_url"], "left").select(
+            "g", "set_id", F.coalesce("component_id", "rep_url").alias("owner")
+        )
+        grouped_keys = materialize(keys.drop("owner").join(groups, ["g", "set_id"]), "cluster-grouped-keys")
+        second_links = verify_pairs(candidate_pairs(grouped_keys, threshold, chunk_size), sets, threshold)
+        labels = component_labels(first_edges.union(_link_edges(second_links, reps)), "a", "b")
+        # stored, so that the join with a url's many rows can be split
+        vertex_labels = keep(materialize(label_vertices(vertices, labels), "cluster-labels"))
+    return DuplicateGraph(rows=rows, vertex_labels=vertex_labels)
 
 
 def token_graph(docs: DataFrame, threshold: float = 0.1) -> DuplicateGraph:
@@ -188,8 +191,8 @@ def edge_vertex_keys(sj: SetJoin) -> DataFrame:
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """Attach a row id that is stable for a deterministic input scan."""
-    return docs.withColumn("rid", F.monotonically_increasing_id())
+    """The rows with an id each, stored once: numbering them again could give other ids."""
+    return materialize(docs.withColumn("rid", F.monotonically_increasing_id()), "numbered-rows")
 
 
 def kept_row_ids(clustered: DataFrame) -> DataFrame:

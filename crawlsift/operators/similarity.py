@@ -22,6 +22,8 @@ groups. The join works on *distinct sets*, not rows:
 
 The keyed rows, distinct sets, index keys and verified links are each written
 once as tables under the checkpoint folder, since several later steps read them.
+Counts and minima per key are written too before they are joined back: Spark splits
+a join at a very frequent key only if neither side was grouped by that key just before.
 An approximate MinHash key generator (``minhash_keys``) can replace step 3, and
 ``leader_pairs`` gives the linear first round used when only connectivity is
 needed (see ``crawlsift.operators.dedup.build_graph``).
@@ -36,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import jaccard_distance
-from crawlsift.session import discard, materialize
+from crawlsift.session import keep, materialize, temporary_tables
 
 # Slack applied to the similarity bound so that floating-point rounding in the
 # final check (``1 - 9/10`` is just below 0.1) can never be cut by a filter.
@@ -110,7 +112,7 @@ def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
     """
     s_lo, s_band = _bounds(threshold)
     exploded = sets.select("g", "set_id", "n", F.explode("elems").alias("e"))
-    freq = exploded.groupBy("g", "e").agg(F.count(F.lit(1)).alias("df"))
+    freq = materialize(exploded.groupBy("g", "e").agg(F.count(F.lit(1)).alias("df")), "similarity-frequencies")
     if s_lo > 0:
         prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(s_lo) - F.lit(_EPS)) + 1
         band = F.floor(F.log(F.col("n").cast("double")) / F.lit(math.log(1.0 / s_band)))
@@ -145,7 +147,7 @@ def leader_pairs(keys: DataFrame, threshold: float, max_rank: int = 2) -> DataFr
     """
     s_lo, _ = _bounds(threshold)
     first = keys.filter(F.col("rk") <= max_rank)
-    leaders = first.groupBy("g", "key", "band").agg(F.min(F.struct("set_id", "n")).alias("lead"))
+    leaders = materialize(first.groupBy("g", "key", "band").agg(F.min(F.struct("set_id", "n")).alias("lead")), "similarity-leaders")
     return (
         first.join(leaders, ["g", "key", "band"])
         .filter(F.col("set_id") != F.col("lead.set_id"))
@@ -164,11 +166,14 @@ def candidate_pairs(keys: DataFrame, threshold: float, chunk_size: int = 1024) -
     s_lo, _ = _bounds(threshold)
     group = ["g", "key", "band", "owner"]
     sizes = keys.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_size)).alias("n_chunks"))
-    postings = (
-        keys.join(sizes, group)
-        .withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("n_chunks")))
+    long_lists = materialize(sizes.filter("n_chunks > 1"), "similarity-long-lists")
+    postings = materialize(
+        keys.join(long_lists, group, "left")
+        .withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.coalesce("n_chunks", F.lit(1))))
+        .repartition(*group, "chunk")  # by chunk too, so that a long list spreads
         .groupBy(*group, "chunk")
-        .agg(F.collect_list(F.struct("set_id", "n")).alias("items"))
+        .agg(F.collect_list(F.struct("set_id", "n")).alias("items")),
+        "similarity-postings",
     )
     idx = postings.select("g", "key", "band", F.col("owner").alias("owner_a"), F.col("items").alias("items_a"))
     probe = postings.select(
@@ -211,9 +216,8 @@ def set_similarity_join(rows: DataFrame, threshold: float = 0.1, elems: str = "e
     ``keys_fn(sets) -> keys`` may replace the exact prefix keys (see ``minhash_keys``).
     """
     members, sets = collapse_sets(rows, elems)
-    keys = keys_fn(sets) if keys_fn is not None else prefix_keys(sets, threshold)
-    keys = materialize(keys, "similarity-keys")
-    pairs = candidate_pairs(keys, threshold, chunk_size)
-    links = materialize(verify_pairs(pairs, sets, threshold), "similarity-links")
-    discard(keys)
+    with temporary_tables():
+        keys = materialize(keys_fn(sets) if keys_fn is not None else prefix_keys(sets, threshold), "similarity-keys")
+        pairs = candidate_pairs(keys, threshold, chunk_size)
+        links = keep(materialize(verify_pairs(pairs, sets, threshold), "similarity-links"))
     return SetJoin(members=members, sets=sets, links=links)

@@ -181,6 +181,29 @@ def crawl_progress(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def reconciled(manifest: DataFrame, ledger: DataFrame, staged: DataFrame, docs: DataFrame) -> DataFrame:
+    """(chunk_name, n_docs, finding, is_staged, chunk_path) for every chunk of the ledger or the corpus."""
+    pages = docs.select(base_name(F.col("file_path")).alias("chunk_name")).filter(F.col("chunk_name") != "").groupBy(
+        "chunk_name").agg(F.count(F.lit(1)).alias("n_docs"))
+    both = ledger_names(ledger).withColumn("recorded", F.lit(True)).join(pages, "chunk_name", "full")
+    staged_names = staged_chunk_names(staged).withColumn("staged", F.lit(True))
+    listed = manifest_chunks(manifest).groupBy("chunk_name").agg(F.min("chunk_path").alias("chunk_path"))
+    finding = F.when(F.col("n_docs").isNull(), "no_pages").when(F.col("recorded").isNull(), "unrecorded").otherwise("ok")
+    return both.join(staged_names, "chunk_name", "left").join(listed, "chunk_name", "left").select(
+        "chunk_name", F.coalesce("n_docs", F.lit(0)).alias("n_docs"), finding.alias("finding"),
+        F.coalesce("staged", F.lit(False)).alias("is_staged"), "chunk_path",
+    )
+
+
+def ingest_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Finished chunks that left no page in the corpus, and corpus chunks that the ledger doesn't record.
+
+    Says for each whether it can be read again from staging, and from which path it can be fetched.
+    """
+    names = ("crawl_manifest", "chunk_ledger", "staged_files", "crawl_docs")
+    return reconciled(*[read_table(spark, tables, name) for name in names])
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, used as test oracles.
 _TRIMMED_MANIFEST = r"""
 WITH lines AS (
@@ -222,6 +245,18 @@ cand AS (
 SELECT chunk_path, chunk_name, first_line_no, wave_rank FROM cand WHERE wave_rank <= (SELECT room FROM room)
 """
 
+INGEST_RECONCILIATION_SQL = _TRIMMED_MANIFEST + """,
+pages AS (
+  SELECT regexp_extract(file_path, '[^/]*$') AS chunk_name, count(*) AS n_docs FROM crawl_docs
+  WHERE regexp_extract(file_path, '[^/]*$') <> '' GROUP BY 1
+)
+SELECT chunk_name, coalesce(n_docs, 0) AS n_docs,
+  CASE WHEN n_docs IS NULL THEN 'no_pages' WHEN names.chunk_name IS NULL THEN 'unrecorded' ELSE 'ok' END AS finding,
+  chunk_name IN (SELECT regexp_extract(path, '[^/]*$') FROM staged_files WHERE suffix(path, '.wet.gz')) AS is_staged,
+  (SELECT min(chunk_path) FROM chunks WHERE chunks.chunk_name = coalesce(names.chunk_name, pages.chunk_name)) AS chunk_path
+FROM names FULL JOIN pages USING (chunk_name)
+"""
+
 
 def read_manifest_text(spark: SparkSession, path: str, crawl_id: str) -> DataFrame:
     """A crawl's manifest file (plain text or ``.gz``) as raw lines ``(line_no, crawl_id, line)``.

@@ -14,7 +14,7 @@ from crawlsift.functions.hashing import NUM_FEATURES, hashed_features, minhash_c
 from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize, url_host
 from crawlsift.operators import dedup
 from crawlsift.operators.similarity import minhash_keys, set_id
-from crawlsift.session import ship_package, spread, work_dir
+from crawlsift.session import materialize, ship_package, spread, work_dir
 from crawlsift.sources import corpus
 from crawlsift.sources.tables import read_table
 
@@ -80,7 +80,8 @@ def connected_components(spark: SparkSession, tables: str, threshold: float = 0.
     """Every vertex with its component id (smallest reachable url) and component size."""
     graph = dedup.token_graph(_docs(spark, tables), threshold)
     labels = graph.vertex_labels
-    sizes = labels.groupBy("g", "component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    # stored, so that the join can be split at a giant component
+    sizes = materialize(labels.groupBy("g", "component_id").agg(F.count(F.lit(1)).alias("component_size")), "component-sizes")
     return labels.join(sizes, ["g", "component_id"]).select(
         dedup.group_language(F.col("g")).alias("language"), "url", "component_id", "component_size"
     )

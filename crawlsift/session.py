@@ -6,11 +6,15 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
 _MADE: set[str] = set()
+_TEMPORARY: ContextVar[tuple[list, ...]] = ContextVar("temporary_tables", default=())
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -90,9 +94,36 @@ def materialize(df, name: str):
     _MADE.add(path)
     out = spark.read.schema(df.schema).parquet(path)
     out._crawlsift_path = path
+    if _TEMPORARY.get():
+        _TEMPORARY.get()[-1].append(out)
     return out
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes in this block once it ends, also after a failure.
+
+    Tables passed to ``keep`` stay, or go with the block around this one.
+    """
+    made: list = []
+    token = _TEMPORARY.set((*_TEMPORARY.get(), made))
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for table in made:
+            discard(table)
+
+
+def keep(table):
+    """Let a table outlive the innermost ``temporary_tables`` block; returns it."""
+    *outer, inner = _TEMPORARY.get()
+    inner[:] = [t for t in inner if t is not table]
+    if outer:
+        outer[-1].append(table)
+    return table
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether any store that Spark reads has this path; a store's errors are raised."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -23,7 +23,7 @@ CASES = [
     (cj.language_totals, cj.LANGUAGE_TOTALS_SQL),
     (acq.manifest_scan, acq.MANIFEST_SCAN_SQL), (acq.chunk_locations, acq.CHUNK_LOCATIONS_SQL),
     (acq.ledger_scan, acq.LEDGER_SCAN_SQL), (acq.pending_chunks, acq.PENDING_CHUNKS_SQL),
-    (acq.bounded_intake, acq.BOUNDED_INTAKE_SQL),
+    (acq.bounded_intake, acq.BOUNDED_INTAKE_SQL), (acq.ingest_reconciliation, acq.INGEST_RECONCILIATION_SQL),
     (dj.near_duplicate_removal, ds.NEAR_DUPLICATE_REMOVAL_SQL), (dj.similarity_join, ds.SIMILAR_PAIRS_SQL),
     (dj.pair_edges, ds.PAIR_EDGES_SQL), (dj.edge_vertices, ds.EDGE_VERTICES_SQL),
     (dj.duplicate_graph, ds.DUPLICATE_GRAPH_SQL), (dj.connected_components, ds.CONNECTED_COMPONENTS_SQL),
