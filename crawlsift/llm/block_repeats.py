@@ -39,8 +39,11 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _messages(chunk: int, keys: np.ndarray, places: np.ndarray, flags: np.ndarray, buckets: int, key_bytes: int) -> pa.RecordBatch:
+    # places go in order, as steps from one to the next: small numbers, which compress to about a byte
+    order = np.argsort(places)
+    keys, places, flags = keys[order], places[order], flags[order]
     rows = [
-        (b, chunk, len(i), packed(keys[i], key_bytes), packed(places[i].astype(np.uint32)), np.packbits(flags[i], axis=None).tobytes())
+        (b, chunk, len(i), packed(keys[i], key_bytes), packed(np.diff(places[i], prepend=0).astype(np.uint32)), np.packbits(flags[i], axis=None).tobytes())
         for b, i in by_bucket(keys, buckets)
     ]
     types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
@@ -85,7 +88,7 @@ def _repeated(indexed: bool):
             mine = hit[end - row["n"] : end]
             if mine.any():
                 chunks.append(row["chunk"])
-                places.append(unpacked(row["places"], row["n"], np.uint32)[mine].tobytes())
+                places.append(np.cumsum(unpacked(row["places"], row["n"], np.uint32), dtype=np.uint32)[mine].tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(places, pa.binary())], ["chunk", "places"])
 
     return run
