@@ -78,16 +78,18 @@ def _is_star_forest(e: DataFrame) -> bool:
 def component_labels(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 64) -> DataFrame:
     """(g, url, component_id) for every vertex that has an edge; component_id is the component's smallest url."""
     e = materialize(_orient(edges, a, b), "components-edges")
-    for round_no in range(max_rounds):
-        previous = e
-        with temporary_tables():
-            large = materialize(_large_star(e), "components-linked")
-            e = keep(materialize(_small_star(large), f"components-round{round_no}"))
-        discard(previous)
+    for round_no in range(max_rounds + 1):
+        # copies of one original are a star from the start and need no round
         if _is_star_forest(e):
             return e.select("g", F.col("hi").alias("url"), F.col("lo").alias("component_id")).union(
                 e.select("g", F.col("lo").alias("url"), F.col("lo").alias("component_id")).distinct()
             )
+        if round_no < max_rounds:
+            previous = e
+            with temporary_tables():
+                large = materialize(_large_star(e), "components-linked")
+                e = keep(materialize(_small_star(large), f"components-round{round_no}"))
+            discard(previous)
     raise ComponentsNotConverged(f"connected components did not converge in {max_rounds} rounds")
 
 
