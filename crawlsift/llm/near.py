@@ -182,10 +182,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     enough = f"{100 + percent} * least(one.size - one.rank, other.size - other.rank) >= {percent} * (one.size + other.size)"
     across = one.join(other, F.expr(f"one.key = other.key and one.doc_id < other.doc_id and one.root <> other.root and {enough}"))
     more = stored(_confirmed(across.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct(), sets, percent), "near-links")
-    labels = roots if more.isEmpty() else stored(_labels(links.union(more)), "near-labels")
-
-    group_of = stored(classes.join(labels.withColumnRenamed("doc_id", "rep"), "rep", "left").select(*same_set, F.coalesce("root", "rep").alias("root")), "near-groups")
-    for table in (in_buckets, buckets, sets, links, roots, open_docs, rare, more, labels, classes):
+    # the components found so far are joined up as one vertex each
+    of_a, of_b = (open_docs.select(F.col("doc_id").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab")
+    between = more.join(of_a, "a").join(of_b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
+    merged = stored(_labels(between).select(F.col("doc_id").alias("root"), F.col("root").alias("low")), "near-merged")
+
+    rooted = classes.join(roots.withColumnRenamed("doc_id", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    group_of = stored(rooted.join(merged, "root", "left").select(*same_set, F.coalesce("low", "root").alias("root")), "near-groups")
+    for table in (in_buckets, buckets, sets, links, roots, open_docs, rare, more, merged, classes):
         discard(table)
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("root")), F.col("doc_id"))
     return (
