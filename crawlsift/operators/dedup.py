@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.functions.hashing import NUM_FEATURES, hashed_features
+from crawlsift.functions.hashing import NUM_FEATURES, with_hashed_features
 from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize
 from crawlsift.operators.components import component_labels, label_vertices
 from crawlsift.operators.similarity import (SetJoin, candidate_pairs, collapse_sets, leader_pairs, prefix_keys,
@@ -56,12 +56,13 @@ def token_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def bucket_rows(docs: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Documents with ``elems`` = sorted non-zero feature buckets of their tokens."""
-    toks = tokenize(F.col("raw_text"))
-    return spread(docs).select(
-        *DOC_COLUMNS, group_key(F.col("language")).alias("g"),
-        F.sort_array(F.map_keys(hashed_features(toks, num_features))).alias("elems"),
+    rows = spread(docs).select(
+        *DOC_COLUMNS, group_key(F.col("language")).alias("g"), tokenize(F.col("raw_text")).alias("tokens"),
         has_word_text(F.col("raw_text")).alias("linkable"),
     )
+    return with_hashed_features(rows, "tokens", num_features).select(
+        *DOC_COLUMNS, "g", F.sort_array(F.map_keys("features")).alias("elems"), "linkable"
+    )
 
 
 @dataclass

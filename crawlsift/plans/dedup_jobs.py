@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlsift.functions.hashing import NUM_FEATURES, hashed_features, minhash_coefficients, minhash_signature
+from crawlsift.functions.hashing import NUM_FEATURES, minhash_coefficients, minhash_signature, with_hashed_features
 from crawlsift.functions.text import has_word_text, jaccard_distance, token_set, tokenize, url_host
 from crawlsift.operators import dedup
 from crawlsift.operators.similarity import minhash_keys, set_id
-from crawlsift.session import materialize, ship_package, spread, work_dir
+from crawlsift.session import materialize, spread, work_dir
 from crawlsift.sources import corpus
 from crawlsift.sources.tables import read_table
 
@@ -38,7 +38,6 @@ def near_duplicate_removal(spark: SparkSession, tables: str, threshold: float =
 def near_duplicate_removal_hashed(spark: SparkSession, tables: str, threshold: float = 0.1,
                                   num_features: int = NUM_FEATURES) -> DataFrame:
     """Deduplication measured on 2^18 hashed feature buckets instead of raw tokens."""
-    ship_package(spark)
     return dedup.near_duplicate_removal_hashed(_docs(spark, tables), threshold, num_features)
 
 
@@ -229,7 +228,6 @@ def minhash_candidate_pairs(spark: SparkSession, tables: str, threshold: float =
                             num_hash_tables: int = 5, num_features: int = NUM_FEATURES,
                             seed: int = 1) -> DataFrame:
     """Approximate similar pairs: candidates share a MinHash value, verified on bucket sets."""
-    ship_package(spark)
     coeffs = minhash_coefficients(num_hash_tables, seed)
     rows = dedup.bucket_rows(_docs(spark, tables), num_features)
     sj = dedup.set_similarity_join_rows(
@@ -260,10 +258,8 @@ def dedup_savings_by_batch(spark: SparkSession, tables: str, threshold: float =
 
 def hashed_term_frequencies(spark: SparkSession, tables: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """Every row's tokens hashed into ``num_features`` buckets: a map bucket -> token count."""
-    ship_package(spark)
-    docs = spread(_docs(spark, tables))
-    return docs.select("url", "processed_at",
-                       hashed_features(tokenize(F.col("raw_text")), num_features).alias("features"))
+    docs = spread(_docs(spark, tables)).select("url", "processed_at", tokenize(F.col("raw_text")).alias("tokens"))
+    return with_hashed_features(docs, "tokens", num_features).select("url", "processed_at", "features")
 
 
 def minhash_signatures(spark: SparkSession, tables: str, num_hash_tables: int = 5,

@@ -1,27 +1,26 @@
 import os
+from collections import Counter
+from functools import lru_cache
 
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from crawlsift.functions.hashing import hashed_features, minhash_coefficients, minhash_signature
+from crawlsift.functions.hashing import minhash_coefficients, minhash_signature, with_hashed_features
 from crawlsift.functions.text import tokenize
 from crawlsift.operators import dedup
 from crawlsift.operators.similarity import set_similarity_join
 from crawlsift.plans import dedup_jobs
-from crawlsift.session import ship_package
 from crawlsift.sources.tables import read_table
 
 
-def test_buckets_equal_spark_ml(spark, data_dir):
-    ship_package(spark)
+def test_buckets_count_every_token(spark, data_dir):
     docs = read_table(spark, os.path.join(data_dir, "odd"), "crawl_docs").select(
         "url", tokenize(F.col("raw_text")).alias("tokens"))
-    extra = spark.createDataFrame([("x", ["the", "a", "ab", "abc", "abcd", "abcde", "", "😀", "ünï"]), ("y", [])],
+    extra = spark.createDataFrame([("x", ["the", "a", "ab", "abc", "abcd", "abcde", "", "😀", "ünï", "a"]), ("y", [])],
                                   "url string, tokens array<string>")
-    feats = docs.unionByName(extra).select("tokens", hashed_features(F.col("tokens")).alias("f"))
-    out = HashingTF(inputCol="tokens", outputCol="v", numFeatures=1 << 18).transform(feats).collect()
-    for r in out:
-        assert dict(r["f"]) == {int(i): int(c) for i, c in zip(r["v"].indices, r["v"].values)}
+    bucket = lru_cache(None)(HashingTF(numFeatures=1 << 18).indexOf)
+    for r in with_hashed_features(docs.unionByName(extra), "tokens").collect():
+        assert r.features == Counter(bucket(t) for t in r.tokens)
 
 
 def test_minhash_signature_properties(spark):
