@@ -59,6 +59,26 @@ def test_chunked_postings_are_bounded(spark):
     assert hub_keys.agg(F.max("count")).first()[0] == 200
 
 
+def test_join_at_a_hub_url_is_split(spark):
+    graph = dedup.token_graph(spark.createDataFrame(_rows(), CRAWL_DOCS).repartition(8))
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        clustered = graph.clustered()
+        assert len(clustered.collect()) == 900
+        assert "skew=true" in clustered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_near_copy_group_costs_linear_round_one(spark):
     from crawlsift.operators.similarity import leader_pairs
 
