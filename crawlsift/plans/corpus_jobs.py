@@ -197,6 +197,63 @@ FROM crawl_docs GROUP BY url HAVING count(*) >= 2
 """
 
 
+def page_versions(docs: DataFrame) -> DataFrame:
+    """One row per version of each url: version_no, raw_text, valid_from, valid_to, n_captures.
+
+    A version is a run of captures with equal text, ordered by time, then text (null first). Texts are
+    numbered within each (url, batch); only one row per batch takes part in the order over a whole url,
+    so a url with very many captures is spread over tasks.
+    """
+    batch = ["url", "processed_at"]
+    texts = docs.groupBy(*batch, "raw_text").agg(F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy(*batch).orderBy(F.col("raw_text").asc_nulls_first())
+    over = Window.partitionBy("url").orderBy("processed_at")
+    content = F.struct(F.sha2("raw_text", 256))
+    batches = (
+        texts.groupBy(*batch).agg(
+            F.min(F.struct("raw_text", content.alias("id")))["id"].alias("first"),
+            F.max(F.struct("raw_text", content.alias("id")))["id"].alias("last"), F.count(F.lit(1)).alias("n_texts"))
+        .withColumn("continued", F.col("first").eqNullSafe(F.lag("last").over(over)).cast("int"))
+        .withColumn("new", F.col("n_texts") - F.col("continued"))
+        .select(
+            F.col("url").alias("u"), F.col("processed_at").alias("at"), "n_texts",
+            (F.sum("new").over(over) - F.col("new") - F.col("continued")).alias("before"),
+            F.min(F.when(F.col("new") > 0, F.col("processed_at"))).over(over.rowsBetween(1, Window.unboundedFollowing)).alias("next_at"),
+        )
+    )
+    numbered = texts.withColumn("pos", F.row_number().over(within)).join(
+        batches, F.col("url").eqNullSafe(F.col("u")) & F.col("processed_at").eqNullSafe(F.col("at")))
+    until = F.when(F.col("pos") < F.col("n_texts"), F.col("processed_at")).otherwise(F.col("next_at"))
+    return numbered.groupBy("url", (F.col("before") + F.col("pos")).alias("version_no")).agg(
+        F.min("raw_text").alias("raw_text"), F.min("processed_at").alias("valid_from"), F.max(until).alias("valid_to"),
+        F.sum("n").alias("n_captures"),
+    )
+
+
+def page_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Which text each page showed, from when to when, across its captures."""
+    return page_versions(_docs(spark, tables))
+
+
+PAGE_HISTORY_SQL = """
+WITH captures AS (
+  SELECT url, raw_text, processed_at, row_number() OVER w AS n, lag(raw_text) OVER w AS previous
+  FROM crawl_docs WINDOW w AS (PARTITION BY url ORDER BY processed_at, raw_text NULLS FIRST)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN n = 1 OR raw_text IS DISTINCT FROM previous THEN 1 ELSE 0 END)
+    OVER (PARTITION BY url ORDER BY n) AS version_no
+  FROM captures
+),
+versions AS (
+  SELECT url, version_no::BIGINT AS version_no, min(raw_text) AS raw_text, min(processed_at) AS valid_from, count(*) AS n_captures
+  FROM numbered GROUP BY 1, 2
+)
+SELECT url, version_no, raw_text, valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY version_no) AS valid_to, n_captures
+FROM versions
+"""
+
+
 def tokenize_docs(spark: SparkSession, tables: str) -> DataFrame:
     """Every row's tokens under the near-duplicate token rule."""
     return _token_docs(spark, tables).select("url", "processed_at", tokenize(F.col("raw_text")).alias("tokens"))
@@ -232,14 +289,18 @@ SELECT url, processed_at, language, len(list_filter(tokens, lambda t: t <> '')):
 
 
 def token_frequency_table(docs: DataFrame) -> DataFrame:
-    """(language, token, count, n_docs) over non-empty tokens; two-level so hot tokens stay partial."""
-    words = docs.withColumn("rid", F.monotonically_increasing_id()).select(
-        "rid", "language",
-        F.explode(F.filter(tokenize(F.col("raw_text")), lambda t: t != F.lit(""))).alias("token"),
-    )
-    per_doc = words.groupBy("rid", "language", "token").agg(F.count(F.lit(1)).alias("c"))
-    return per_doc.groupBy("language", "token").agg(
-        F.sum("c").alias("count"), F.count(F.lit(1)).alias("n_docs")
+    """(language, token, count, n_docs) over non-empty tokens.
+
+    Every row's tokens are followed by its distinct ones, so one grouping, combined before the shuffle,
+    counts both.
+    """
+    def marked(tokens, as_row: int):
+        return F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(as_row).alias("as_row")))
+
+    rows = docs.select("language", F.filter(tokenize(F.col("raw_text")), lambda t: t != F.lit("")).alias("words"))
+    words = rows.select("language", F.inline(F.concat(marked("words", 0), marked(F.array_distinct("words"), 1))))
+    return words.groupBy("language", "token").agg(
+        F.sum(1 - F.col("as_row")).alias("count"), F.sum("as_row").alias("n_docs")
     )
 
 

@@ -16,7 +16,7 @@ CASES = [
     (cj.distinct_languages, cj.DISTINCT_LANGUAGES_SQL), (cj.language_slice, cj.LANGUAGE_SLICE_SQL),
     (cj.language_share_by_chunk, cj.LANGUAGE_SHARE_BY_CHUNK_SQL), (cj.null_fill, cj.NULL_FILL_SQL),
     (cj.corpus_replay_repair, cj.CORPUS_REPLAY_REPAIR_SQL), (cj.output_preview, cj.OUTPUT_PREVIEW_SQL),
-    (cj.url_repeat_report, cj.URL_REPEAT_REPORT_SQL), (cj.tokenize_docs, cj.TOKENIZE_SQL),
+    (cj.url_repeat_report, cj.URL_REPEAT_REPORT_SQL), (cj.page_history, cj.PAGE_HISTORY_SQL), (cj.tokenize_docs, cj.TOKENIZE_SQL),
     (cj.token_count, cj.TOKEN_COUNT_SQL), (cj.token_frequencies, cj.TOKEN_FREQUENCIES_SQL),
     (cj.top_tokens_per_language, cj.TOP_TOKENS_PER_LANGUAGE_SQL),
     (cj.corpus_language_report, cj.CORPUS_LANGUAGE_REPORT_SQL), (cj.counts_scan, cj.COUNTS_SCAN_SQL),
