@@ -155,6 +155,21 @@ def test_page_text(spark):
     assert (out[9]["text"], out[10]["text"], out[11]["text"]) == ("", "", "plain & text")
 
 
+def test_class_words_of_a_wrapper_dont_drop_the_article():
+    """Layout wrappers name what stands beside the article; the parts themselves still go."""
+    text = "<p>One two three four five six seven eight.</p>"
+    aside = "<div class='sidebar'><p>Links</p></div>"
+    want = "One two three four five six seven eight."
+    for page in (
+        f"<div class='content has-sidebar'>{text}{aside}</div>",
+        f"<div id='page' class='with-comments'><article>{text}</article>{aside}</div>",
+        f"<div class='with-comments'><article><p>Short.</p></article></div><div>{text}</div>",
+        f"<main><div class='has-sidebar'><article>{text}</article>{aside}</div></main>",
+        f"<article>{text}</article><div id='comments'><article><p>{'I agree. ' * 20}</p></article></div>",
+    ):
+        assert templates.main_text(templates.parse(page), set()) == ("Short." if "Short" in page else want)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judged(docs).count() == privacy.found(docs).count() == packing.packed(docs, tokenizer("byte_bpe_50k.json")).count() == 0
