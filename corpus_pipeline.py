@@ -25,8 +25,11 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = near.near_copies(docs).filter("not kept").select("doc_id").distinct()
+    """One document of each group of near copies: texts that share 80 % of their shingles.
+
+    With 30 bands of 5 a pair at 80 % is missed once in 150,000.
+    """
+    dropped = near.near_copies(docs, percent=80, bands=30).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -176,6 +176,16 @@ def test_empty_tables(spark):
     assert templates.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_near_copies_at_four_fifths_are_dropped(spark):
+    """Two texts that share 90 of 110 shingles, and one that shares none."""
+    import corpus_pipeline
+
+    words = [f"word{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:94] + [f"other{i}" for i in range(10)]), " ".join(f"third{i}" for i in range(104))]
+    left = corpus_pipeline.near_dedup(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, 2]
+
+
 def test_pipeline(spark):
     import corpus_pipeline
 
