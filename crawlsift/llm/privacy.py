@@ -129,15 +129,16 @@ _TERM = "[\\p{L}][\\p{L}'-]*"
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, threshold: float, least_contexts: int) -> DataFrame:
     """(entity, term) for terms that give an entity away, from the texts and the entities' mentions in them."""
     near = mentions.withColumn("context_print", F.xxhash64("context"))
-    # a copied passage is one context, whichever texts hold it
-    once = near.groupBy("entity", "context_print").agg(F.min("context").alias("context"))
-    terms = once.select("entity", "context_print", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    together = stored(terms.groupBy("entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= least_contexts), "privacy-together")
+    terms = near.select("entity", "print", "context_print", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term"))
+    # a copied passage is one context, whichever texts hold it; all else is counted in different texts
+    counted = terms.groupBy("entity", "term").agg(F.count_distinct("print").alias("n_both"), F.count_distinct("context_print").alias("n_contexts"))
+    together = stored(counted.filter(F.col("n_contexts") >= least_contexts), "privacy-together")
     candidates = together.select("term").distinct()
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
+    texts = docs.dropDuplicates(["print"])
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
     n_term = stored(words.join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")), "privacy-terms")
-    n_entity = once.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    weighed = together.join(n_term, "term").join(n_entity, "entity").withColumn("n", F.lit(docs.count()))
+    n_entity = mentions.groupBy("entity").agg(F.count_distinct("print").alias("n_entity"))
+    weighed = together.join(n_term, "term").join(n_entity, "entity").withColumn("n", F.lit(docs.select("print").distinct().count()))
     information = F.log(F.greatest("n", "n_entity") / F.col("n_entity"))
     shared = F.log(F.col("n_both") * F.greatest("n", "n_entity") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
     return weighed.filter((information > 0) & (shared >= threshold * information)).select("entity", "term")
@@ -157,7 +158,7 @@ def found(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *extra)
     spans = with_pattern_spans(rows.withColumn("print", F.xxhash64("text")), reach)
     mentions = stored(_entities(spans), "privacy-mentions")
-    telling = disclosing_terms(rows.select("text"), mentions, threshold, least_contexts)
+    telling = disclosing_terms(rows.select(F.xxhash64("text").alias("print"), "text"), mentions, threshold, least_contexts)
     by_text = mentions.select("print", "entity").distinct().join(telling, "entity").groupBy("print").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     by_text = stored(by_text, "privacy-terms-of-texts")
     joined = spans.join(by_text, "print", "left")

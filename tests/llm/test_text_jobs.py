@@ -133,6 +133,14 @@ def test_terms_that_give_an_entity_away(spark):
     assert "Zorblatt" not in clean[0]["text"] and "[email]" in clean[0]["text"] and clean[0]["row"] == "keep" and clean[12]["text"] == rows[7][1]
 
 
+def test_copies_dont_hide_a_telling_term(spark):
+    """A made-up name beside one address in three different texts, with ten copies each."""
+    told = [f"{start} ask Zorblatt at z@corp.test {start}" for start in ("today", "monday", "later")] * 10
+    texts = told + [f"today or monday or later we ask at number {i}" for i in range(1000)]
+    out = {r["doc_id"]: {s["value"] for s in r["term"]} for r in privacy.found(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(out[i] == {"Zorblatt"} for i in range(30)) and not any(out[i] for i in range(30, len(texts)))
+
+
 def test_quality_rules(spark):
     words = [f"word{i}" for i in range(400)]
     good = [(i, " ".join(words[i : i + 150 + i]), "en", "a") for i in range(120)]
