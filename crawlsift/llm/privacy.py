@@ -4,8 +4,8 @@ Everything here is built-in Spark expressions. E-mail and IP addresses, card and
 by pattern; each distinct value is a protected entity. A term discloses an entity when seeing the term
 says nearly as much as seeing the entity itself: their pointwise mutual information over the corpus,
 as a share of the entity's information content, reaches a threshold (Sanchez and Batet, "C-sanitized",
-2016). Such terms are removed wherever they stand in a document that holds the entity. Copies of a
-passage are one piece of evidence: contexts and texts count once, however often they occur.
+2016). Such terms are removed wherever they stand in a document that holds the entity. Terms and
+entities count as seen together if one text holds both, however far apart; copies of a text count once.
 """
 
 from __future__ import annotations
@@ -116,53 +116,65 @@ def with_pattern_spans(rows: DataFrame, reach: int = 0) -> DataFrame:
     return rows.drop(*[f"_{kind.name}" for kind in KINDS])
 
 
-def _entities(spans: DataFrame) -> DataFrame:
-    """(print, entity, context) for every mention of a protected entity; ``print`` names the text."""
-    kinds = [k.name for k in KINDS]
-    every = _each(kinds, lambda kind, s: F.struct(F.concat(F.lit(kind + ":"), F.lower(s["value"])).alias("entity"), s["context"].alias("context")))
-    return spans.filter(" + ".join(f"size({k})" for k in kinds) + " > 0").select("print", F.explode(every).alias("mention")).select("print", "mention.*")
+_TERM = "[\\p{L}][\\p{L}'-]*"
+#: So many texts with a term but without the entity are assumed besides those seen. Few texts together are
+#: then weak evidence, which only a large corpus makes up for.
+_UNSEEN = 2
 
 
-_TERM = "[\\p{L}][\\p{L}'-]*"
+def _terms(text: Column) -> Column:
+    """The different words of a text, without those in its addresses."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, KINDS[0].pattern, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_TERM), F.lit(0)))
+
+
+def _holds_entity() -> Column:
+    return F.expr(" + ".join(f"size({k.name})" for k in KINDS) + " > 0")
+
+
+def _holders(spans: DataFrame) -> DataFrame:
+    """(print, entities, terms) for every different text that holds a protected entity; ``print`` names the text."""
+    entities = F.array_distinct(_each([k.name for k in KINDS], lambda kind, s: F.concat(F.lit(kind + ":"), F.lower(s["value"]))))
+    return spans.filter(_holds_entity()).select("print", entities.alias("entities"), _terms(F.col("text")).alias("terms")).dropDuplicates(["print"])
 
 
-def disclosing_terms(docs: DataFrame, mentions: DataFrame, threshold: float, least_contexts: int) -> DataFrame:
-    """(entity, term) for terms that give an entity away, from the texts and the entities' mentions in them."""
-    near = mentions.withColumn("context_print", F.xxhash64("context"))
-    terms = near.select("entity", "print", "context_print", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    # a copied passage is one context, whichever texts hold it; all else is counted in different texts
-    counted = terms.groupBy("entity", "term").agg(F.count_distinct("print").alias("n_both"), F.count_distinct("context_print").alias("n_contexts"))
-    together = stored(counted.filter(F.col("n_contexts") >= least_contexts), "privacy-together")
-    candidates = together.select("term").distinct()
-    texts = docs.dropDuplicates(["print"])
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    n_term = stored(words.join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")), "privacy-terms")
-    n_entity = mentions.groupBy("entity").agg(F.count_distinct("print").alias("n_entity"))
-    weighed = together.join(n_term, "term").join(n_entity, "entity").withColumn("n", F.lit(docs.select("print").distinct().count()))
-    information = F.log(F.greatest("n", "n_entity") / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * F.greatest("n", "n_entity") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
-    return weighed.filter((information > 0) & (shared >= threshold * information)).select("entity", "term")
+def disclosing_terms(texts: DataFrame, holders: DataFrame, threshold: float) -> DataFrame:
+    """(print, terms): the terms of a text that give one of its entities away, from all texts and those with entities."""
+    words = texts.dropDuplicates(["print"]).select(F.explode(_terms(F.col("text"))).alias("term"))
+    n_term = stored(words.groupBy("term").agg(F.count("*").alias("n_term")), "privacy-terms")
+    mentions = holders.select("print", F.explode("entities").alias("entity"))
+    # entities that stand in the same texts have the same terms, so they are judged as one
+    places = F.xxhash64(F.count("*"), F.bit_xor("print"), F.bit_xor(F.xxhash64("print")))
+    of_entity = mentions.groupBy("entity").agg(places.alias("places"), F.count("*").alias("n_entity"))
+    placed = stored(mentions.join(of_entity, "entity").select("print", "places", "n_entity").distinct(), "privacy-places")
+    pairs = placed.join(holders.select("print", "terms"), "print").select("print", "places", "n_entity", F.explode("terms").alias("term"))
+    together = pairs.groupBy("places", "n_entity", "term").agg(F.count("*").alias("n_both"))
+    share = F.col("n_entity") / F.lit(texts.select("print").distinct().count())
+    given_term = (F.col("n_both") + _UNSEEN * share) / (F.col("n_term") + _UNSEEN)
+    telling = together.join(n_term, "term").filter((share < 1) & (F.log(given_term / share) >= -threshold * F.log(share)))
+    telling = stored(telling.select("places", "term"), "privacy-telling")
+    return pairs.join(telling, ["places", "term"]).groupBy("print").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def found(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, threshold: float = 0.9, least_contexts: int = 3, carry: bool = False
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60, threshold: float = 0.9, carry: bool = False
 ) -> DataFrame:
     """One row per document: doc_id, text, email, ip, card, phone and term, each an array of (start, end, value, context).
 
-    Places count code points, with the end exclusive. Patterns give the first four; ``term`` has the words
-    that disclose an entity of the document: seen in ``least_contexts`` different contexts of ``reach``
-    characters around it, with at least ``threshold`` of its information. Null texts are empty and hold
+    Places count code points, with the end exclusive; ``context`` has ``reach`` characters on either side.
+    Patterns give the first four; ``term`` has the words anywhere in the document that disclose one of its
+    entities, with at least ``threshold`` of its information. Null texts are empty and hold
     nothing; null ids and repeated rows are treated like any others. With ``carry``, ``row`` has the input row.
     """
     extra = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if carry else []
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *extra)
     spans = with_pattern_spans(rows.withColumn("print", F.xxhash64("text")), reach)
-    mentions = stored(_entities(spans), "privacy-mentions")
-    telling = disclosing_terms(rows.select(F.xxhash64("text").alias("print"), "text"), mentions, threshold, least_contexts)
-    by_text = mentions.select("print", "entity").distinct().join(telling, "entity").groupBy("print").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    by_text = stored(by_text, "privacy-terms-of-texts")
-    joined = spans.join(by_text, "print", "left")
-    one_of = F.concat(F.lit("(?i)(?<![\\p{L}'-])(?:"), F.array_join("terms", "|"), F.lit(")(?![\\p{L}'-])"))
+    holders = stored(_holders(spans), "privacy-holders")
+    by_text = stored(disclosing_terms(rows.select(F.xxhash64("text").alias("print"), "text"), holders, threshold), "privacy-terms-of-texts")
+    # texts without an entity have no such terms, and needn't be shuffled
+    others = spans.filter(~_holds_entity()).withColumn("terms", F.lit(None).cast("array<string>"))
+    joined = spans.filter(_holds_entity()).join(by_text, "print", "left").unionByName(others)
+    one_of = F.concat(F.lit("(?iu)(?<![\\p{L}'-])(?:"), F.array_join("terms", "|"), F.lit(")(?![\\p{L}'-])"))
     joined = joined.withColumn("one_of", one_of).withColumn("values", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", F.col("one_of"), F.lit(0))))
     term = F.when(F.size("values") > 0, _located(F.split("text", F.col("one_of"), -1), F.col("values")))
     return joined.withColumn("term", F.coalesce(term, F.array().cast(_SPAN))).drop("print", "terms", "one_of", "values")

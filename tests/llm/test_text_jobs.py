@@ -141,6 +141,14 @@ def test_copies_dont_hide_a_telling_term(spark):
     assert all(out[i] == {"Zorblatt"} for i in range(30)) and not any(out[i] for i in range(30, len(texts)))
 
 
+def test_telling_terms_far_from_a_rare_entity(spark):
+    """Made-up letters: a name in the heading, a fictional phone number at the end, in two texts only."""
+    common = "the meeting is on monday and the report is due " * 5
+    texts = [f"Émile Zorblatt\n{common}{end} +1 555 010 0199" for end in ("the", "due")] + [f"{common}{i}" for i in range(3000)]
+    out = {r["doc_id"]: [s["value"] for s in r["term"]] for r in privacy.found(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert out[0] == out[1] == ["Émile", "Zorblatt"] and not any(out[i] for i in range(2, len(texts)))
+
+
 def test_quality_rules(spark):
     words = [f"word{i}" for i in range(400)]
     good = [(i, " ".join(words[i : i + 150 + i]), "en", "a") for i in range(120)]
