@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift.llm import block_repeats, bpe_automaton, exact, near, packing, privacy, quality, suffixes, templates, token_files
+from crawlsift.llm import block_repeats, bpe_automaton, exact, lexical_search, near, packing, privacy, quality, suffixes, templates, token_files
 from crawlsift.session import work_dir
 
 
@@ -50,6 +50,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return templates.extracted(spark.read.parquet(f"{folder}/pages.parquet"))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near.near_copies(_documents(spark, folder))
