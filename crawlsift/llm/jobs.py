@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift.llm import block_repeats, bpe_automaton, exact, lexical_search, near, packing, privacy, quality, suffixes, templates, token_files
+from crawlsift.llm import block_repeats, bpe_automaton, exact, lexical_search, mixing, near, packing, prefix_trie, privacy, quality, suffixes, templates, token_files
 from crawlsift.session import work_dir
 
 
@@ -72,6 +72,16 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return mixing.mixed(_documents(spark, folder))
+
+
+def shared_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of rebuilt conversations, with what storing shared first turns once saves."""
+    return prefix_trie.prefix_trie(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where personal data stands in every document."""
     base = [kind.name for kind in privacy.KINDS]
