@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 _CHUNK = 1 << 20
+_BLOCK = 1 << 16  # short, as what follows a member is copied
 _LINE_END = re.compile(rb"[\r\n]")
 _NUMBER = re.compile(r"[+-]?[0-9]+")
 _LOW = "".join(chr(i) for i in range(0x21))
@@ -31,31 +32,34 @@ def trim_low(text: str) -> str:
     return text.strip(_LOW)
 
 
-def inflate_chunks(content: bytes) -> Iterator[bytes]:
-    """Inflate every gzip member of ``content`` in bounded chunks.
+def inflate(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """Inflate gzip data that comes in blocks, member after member, in bounded chunks.
 
     Raises ``zlib.error`` or ``EOFError`` when the data is not a sequence of
     complete gzip members ending exactly at the last byte.
     """
-    data = memoryview(content)
-    if len(data) == 0:
+    member, empty = None, True
+    for block in blocks:
+        while block:
+            empty = False
+            member = member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+            out = member.decompress(block, _CHUNK)
+            while out:
+                yield out
+                out = member.decompress(member.unconsumed_tail, _CHUNK) if member.unconsumed_tail and not member.eof else b""
+            block = member.unused_data
+            if member.eof:
+                member = None
+    if empty:
         raise EOFError("empty content")
-    pos = 0
-    while pos < len(data):
-        d = zlib.decompressobj(zlib.MAX_WBITS | 16)
-        while not d.eof:
-            if pos >= len(data):
-                raise EOFError("gzip member is cut off")
-            chunk = data[pos: pos + _CHUNK]
-            pos += len(chunk)
-            out = d.decompress(chunk, _CHUNK)
-            while True:
-                if out:
-                    yield out
-                if d.eof or not d.unconsumed_tail:
-                    break
-                out = d.decompress(d.unconsumed_tail, _CHUNK)
-        pos -= len(d.unused_data)
+    if member is not None:
+        raise EOFError("gzip member is cut off")
+
+
+def inflate_chunks(content: bytes) -> Iterator[bytes]:
+    """``inflate`` for data that is at hand."""
+    data = memoryview(content)
+    return inflate(data[at : at + _BLOCK] for at in range(0, len(data), _BLOCK))
 
 
 def validate(content: bytes | None) -> str | None:
@@ -131,6 +135,13 @@ class _Reader:
         return out
 
 
+def _length(text: str | None) -> int:
+    """A record's length in bytes; one with more digits than any file size has reads to the end."""
+    digits = (text or "").lstrip("+-0")
+    length = int(digits) if digits and len(digits) < 19 else (1 << 62) * bool(digits)
+    return -length if text and text[0] == "-" else length
+
+
 @dataclass
 class Record:
     record_no: int
@@ -178,7 +189,7 @@ def parse_records(content: bytes, with_text: bool = True, strict: bool = False)
             raise ArchiveError(f"record {record_no}: non-numeric Content-Length {clen!r}")
         payload: str | None = None
         if length_ok:
-            length = int(clen) if clen is not None else 0
+            length = _length(clen)
             body = reader.read(length) if length > 0 else b""
             payload = body.decode("utf-8", "replace") if with_text else None
         yield Record(record_no, headers, headers.get("warc-type", ""), headers.get("warc-target-uri", ""),

@@ -12,8 +12,10 @@ Work that grows with a hot key is kept off single tasks:
   as a star around their smallest url (linear, not k² edges);
 * the kept row of a cluster is a ``min`` over a struct, an aggregate with a
   map-side partial step, not a window over the whole cluster;
-* joins with one row per vertex or cluster read that side from a stored table, which lets
-  adaptive execution split a hot key.
+* kept rows and url lists are taken from one summary per url, so a hot url is one row in
+  the join with the labels;
+* joins of all rows with one row per vertex or cluster read that side from a stored table,
+  which lets adaptive execution split a hot key.
 """
 
 from __future__ import annotations
@@ -76,6 +78,11 @@ class DuplicateGraph:
         """Every input row with its ``component_id`` (repeats kept)."""
         return self.rows.join(self.vertex_labels, ["g", "url"])
 
+    def clustered_urls(self) -> DataFrame:
+        """Every (g, url) with its ``component_id``, its number of rows ``n_rows`` and its ``first`` row."""
+        per_url = self.rows.groupBy("g", "url").agg(F.count(F.lit(1)).alias("n_rows"), F.min(F.struct(*ORDER_FIELDS)).alias("first"))
+        return per_url.join(self.vertex_labels, ["g", "url"])
+
 
 def _link_edges(links: DataFrame, reps: DataFrame) -> DataFrame:
     """Set links as edges between the sets' smallest urls."""
@@ -126,31 +133,24 @@ def token_graph(docs: DataFrame, threshold: float = 0.1) -> DuplicateGraph:
     return build_graph(token_rows(docs), threshold)
 
 
-def kept_rows(clustered: DataFrame) -> DataFrame:
-    """The first row of each cluster by processed_at, url, file_path, raw_text (nulls first)."""
-    first = F.min(F.struct(*ORDER_FIELDS)).alias("k")
-    return clustered.groupBy("g", "component_id").agg(first).select(
-        "g", "component_id", *[F.col(f"k.{c}").alias(c) for c in ORDER_FIELDS]
-    )
-
+def cluster_summaries(urls: DataFrame) -> DataFrame:
+    """(g, component_id, first, all_urls, n_rows, n_urls) from ``clustered_urls``.
 
-def cluster_url_lists(clustered: DataFrame) -> DataFrame:
-    """(g, component_id, all_urls, n_rows, n_urls); url lists sorted, repeats kept."""
-    per_url = clustered.groupBy("g", "component_id", "url").agg(F.count(F.lit(1)).alias("c"))
-    return per_url.groupBy("g", "component_id").agg(
-        F.sort_array(F.flatten(F.collect_list(F.array_repeat("url", F.col("c").cast("int"))))).alias("all_urls"),
-        F.sum("c").alias("n_rows"),
+    ``first`` is the cluster's first row by processed_at, url, file_path, raw_text (nulls first);
+    url lists are sorted, with repeats.
+    """
+    return urls.groupBy("g", "component_id").agg(
+        F.min("first").alias("first"),
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("url", F.col("n_rows").cast("int"))))).alias("all_urls"),
+        F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_urls"),
     )
 
 
 def survivors(graph: DuplicateGraph) -> DataFrame:
     """One row per cluster: its kept row, component_id and all member urls."""
-    clustered = graph.clustered()
-    kept = kept_rows(clustered)
-    urls = cluster_url_lists(clustered).select("g", "component_id", "all_urls")
-    return kept.join(urls, ["g", "component_id"]).select(
-        "component_id", "url", "raw_text", "file_path", "processed_at",
+    return cluster_summaries(graph.clustered_urls()).select(
+        "component_id", "first.url", "first.raw_text", "first.file_path", "first.processed_at",
         group_language(F.col("g")).alias("language"), "all_urls",
     )
 

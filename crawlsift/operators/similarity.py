@@ -105,14 +105,22 @@ def collapse_sets(rows: DataFrame, elems: str = "elems") -> tuple[DataFrame, Dat
     return members, materialize(sets, "similarity-sets")
 
 
-def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
+def element_frequencies(sets: DataFrame) -> DataFrame:
+    """(g, e, df): how many sets of a group hold each element."""
+    return sets.select("g", F.explode("elems").alias("e")).groupBy("g", "e").agg(F.count(F.lit(1)).alias("df"))
+
+
+def prefix_keys(sets: DataFrame, threshold: float, freq: DataFrame | None = None) -> DataFrame:
     """Index keys of every set under prefix filtering: (g, set_id, owner, n, band, key, rk).
 
-    ``rk`` is the key's position in the set's prefix (1 = the set's rarest element).
+    ``rk`` is the key's position in the set's prefix (1 = the set's rarest element). Sets are only
+    comparable under the same frequencies: give ``freq`` to index sets that arrive at different
+    times. Elements that it lacks count as the rarest.
     """
     s_lo, s_band = _bounds(threshold)
     exploded = sets.select("g", "set_id", "n", F.explode("elems").alias("e"))
-    freq = materialize(exploded.groupBy("g", "e").agg(F.count(F.lit(1)).alias("df")), "similarity-frequencies")
+    if freq is None:
+        freq = materialize(element_frequencies(sets), "similarity-frequencies")
     if s_lo > 0:
         prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(s_lo) - F.lit(_EPS)) + 1
         band = F.floor(F.log(F.col("n").cast("double")) / F.lit(math.log(1.0 / s_band)))
@@ -121,7 +129,8 @@ def prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
         band = F.lit(0)
     rank = F.row_number().over(Window.partitionBy("g", "set_id").orderBy("df", "e"))
     prefixes = (
-        exploded.join(freq, ["g", "e"])
+        exploded.join(freq, ["g", "e"], "left")
+        .withColumn("df", F.coalesce("df", F.lit(0)))
         .withColumn("rk", rank)
         .filter(F.col("rk") <= prefix_len)
         .select("g", "set_id", "n", band.cast("int").alias("band"), F.col("e").cast("string").alias("key"), "rk")

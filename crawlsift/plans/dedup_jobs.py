@@ -95,7 +95,7 @@ def assign_components(spark: SparkSession, tables: str, threshold: float = 0.1)
 def cluster_urls(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
     """Every cluster's member urls, sorted with repeats, and its row and url counts."""
     graph = dedup.token_graph(_docs(spark, tables), threshold)
-    return dedup.cluster_url_lists(graph.clustered()).select(
+    return dedup.cluster_summaries(graph.clustered_urls()).select(
         dedup.group_language(F.col("g")).alias("language"), "component_id", "all_urls", "n_rows", "n_urls"
     )
 
@@ -103,23 +103,13 @@ def cluster_urls(spark: SparkSession, tables: str, threshold: float = 0.1) -> Da
 def earliest_per_cluster(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
     """The kept (earliest) row of every cluster."""
     graph = dedup.token_graph(_docs(spark, tables), threshold)
-    kept = dedup.kept_rows(graph.clustered())
-    return kept.select(
-        "url", "raw_text", "file_path", "processed_at",
-        dedup.group_language(F.col("g")).alias("language"), "component_id",
-    )
+    kept = graph.clustered_urls().groupBy("g", "component_id").agg(F.min("first").alias("first"))
+    return kept.select("first.*", dedup.group_language(F.col("g")).alias("language"), "component_id")
 
 
 def attach_cluster_urls(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
     """Kept row of each cluster joined with the cluster's url list."""
-    graph = dedup.token_graph(_docs(spark, tables), threshold)
-    clustered = graph.clustered()
-    kept = dedup.kept_rows(clustered)
-    urls = dedup.cluster_url_lists(clustered)
-    return kept.join(urls, ["g", "component_id"]).select(
-        "component_id", "url", "raw_text", "file_path", "processed_at",
-        dedup.group_language(F.col("g")).alias("language"), "all_urls",
-    )
+    return dedup.near_duplicate_removal(_docs(spark, tables), threshold)
 
 
 def cluster_members(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
@@ -135,9 +125,7 @@ def survivor_distance(spark: SparkSession, tables: str, threshold: float = 0.1)
 def duplicate_cluster_report(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
     """Per language: rows in, clusters, rows removed, multi-row clusters, linked rows, largest cluster."""
     graph = dedup.token_graph(_docs(spark, tables), threshold)
-    rows_per = graph.clustered().groupBy("g", "component_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    verts_per = graph.vertex_labels.groupBy("g", "component_id").agg(F.count(F.lit(1)).alias("n_vertices"))
-    per = rows_per.join(verts_per, ["g", "component_id"])
+    per = graph.clustered_urls().groupBy("g", "component_id").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_vertices"))
     return per.groupBy("g").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_clusters"),

@@ -131,8 +131,8 @@ def _record_batches(with_text: bool, strict: bool = False):
     return run
 
 
-def archive_records(staged: DataFrame, with_text: bool = True, strict: bool = False) -> DataFrame:
-    """Every record of every ``.wet.gz`` file, plus one status row per file.
+def archive_records(staged: DataFrame, with_text: bool = True, strict: bool = False, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
+    """Every record of every file whose name ends in ``suffix``, plus one status row per file.
 
     A file that inflates completely gives a status row (``record_no`` and
     ``file_error`` null) and one row per record; a file that does not gives only a
@@ -141,7 +141,7 @@ def archive_records(staged: DataFrame, with_text: bool = True, strict: bool = Fa
     first damaged file or non-numeric length instead.
     """
     ship_package(staged.sparkSession)
-    return spread(finished_archives(staged).select("path", "content")).mapInArrow(
+    return spread(staged.filter(F.col("path").endswith(suffix)).select("path", "content")).mapInArrow(
         _record_batches(with_text, strict), RECORD_SCHEMA
     )
 

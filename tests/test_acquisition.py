@@ -1,52 +1,64 @@
 import gzip
 import io
 import os
-import tempfile
+
+import pytest
 
 from crawlsift.plans import acquisition_jobs as acq
 from crawlsift.sources.fetch import fetch_chunks, fetch_one
+from crawlsift.sources.stores import Folder
+
+
+def folder(path, **files):
+    """A store with the given files, made up for the tests."""
+    os.makedirs(path, exist_ok=True)
+    for name, content in files.items():
+        with open(os.path.join(path, name), "wb") as file:
+            file.write(content)
+    return Folder(str(path))
 
 
-def test_fetch_one_retries_validates_and_skips(tmp_path):
-    remote = tmp_path / "remote"
-    remote.mkdir()
-    (remote / "good.wet.gz").write_bytes(gzip.compress(b"WARC/1.0\r\n"))
-    # an error page instead of gzip data, made up for this test
-    (remote / "bad.wet.gz").write_bytes(b"<html>not found</html>")
-    staging = tmp_path / "staging"
-    staging.mkdir()
-    ok = fetch_one(f"file://{remote}/good.wet.gz", str(staging / "good.wet.gz"), attempts=2, pause=0)
-    assert ok[0] == "fetched" and ok[1] == 1
-    again = fetch_one(f"file://{remote}/good.wet.gz", str(staging / "good.wet.gz"), attempts=2, pause=0)
-    assert again[0] == "already_staged"
-    bad = fetch_one(f"file://{remote}/bad.wet.gz", str(staging / "bad.wet.gz"), attempts=2, pause=0)
-    assert bad[0] == "failed" and bad[1] == 2 and not (staging / "bad.wet.gz").exists()
-    missing = fetch_one(f"file://{remote}/none.wet.gz", str(staging / "none.wet.gz"), attempts=1, pause=0)
-    assert missing[0] == "failed"
-    assert [p for p in os.listdir(staging) if p.endswith(".tmp")] == []
+def test_fetch_one(tmp_path):
+    good = gzip.compress(b"WARC/1.0") + gzip.compress(b"more")
+    remote = folder(tmp_path / "remote", good=good, page=b"<html>not found</html>", cut=good[:-3], long=good + b"x", empty=b"")
+    staging = folder(tmp_path / "staging")
+    assert fetch_one(remote, "good", staging, "new", 2, 0) == ("fetched", len(good), None)
+    assert (tmp_path / "staging" / "new").read_bytes() == good
+    status = {name: fetch_one(remote, name, staging, name, 2, 0)[0] for name in ("page", "cut", "long", "empty", "none")}
+    assert status == {"page": "damaged", "cut": "damaged", "long": "damaged", "empty": "damaged", "none": "missing"}
+    assert os.listdir(tmp_path / "staging") == ["new"]
 
 
 def test_fetch_one_recovers_after_a_failed_attempt(tmp_path):
-    calls = []
-
-    def flaky(url):
-        calls.append(url)
-        if len(calls) == 1:
-            raise OSError("connection reset")
-        return io.BytesIO(gzip.compress(b"x"))
-
-    status = fetch_one("http://h.test/c.wet.gz", str(tmp_path / "c.wet.gz"), attempts=3, pause=0, opener=flaky)
-    assert status[:2] == ("fetched", 2)
-
-
-def test_fetch_chunks_on_spark(spark):
-    base = tempfile.mkdtemp(prefix="crawlsift-test-")
-    with open(os.path.join(base, "a.wet.gz"), "wb") as fh:
-        fh.write(gzip.compress(b"a"))
-    chunks = spark.createDataFrame([("a.wet.gz", f"file://{base}/a.wet.gz"), ("b.wet.gz", f"file://{base}/b.wet.gz")],
-                                   "chunk_name string, chunk_url string")
-    rows = {r.chunk_name: r.status for r in fetch_chunks(chunks, f"{base}/staging", 2, 1, 0).collect()}
-    assert rows == {"a.wet.gz": "fetched", "b.wet.gz": "failed"}
+    class Flaky:
+        calls = 0
+
+        def open(self, name):
+            self.calls += 1
+            if self.calls < 3:
+                raise ConnectionResetError("made up for this test")
+            return io.BytesIO(gzip.compress(b"x"))
+
+    assert fetch_one(Flaky(), "c", folder(tmp_path), "c", 3, 0)[0] == "fetched"
+    assert fetch_one(Flaky(), "c", folder(tmp_path), "c", 2, 0)[0] == "failed"
+
+
+def test_unknown_stores_raise(tmp_path):
+    with pytest.raises(ValueError):
+        Folder("gopher://host/folder")
+    with pytest.raises(ValueError):
+        Folder("https://host.test/folder").create("file")
+    assert {Folder(address).at("a b%20")[1] for address in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}/")} == {f"{tmp_path}/a b%20"}
+
+
+def test_fetch_chunks(spark, tmp_path):
+    archive = gzip.compress(b"a")
+    folder(tmp_path / "remote", a=archive, b=archive, d=b"damaged")
+    folder(tmp_path / "staging", old=b"before")
+    chunks = [("a", "x", 3), ("d", "x", 1), ("b", "x", 5), ("none", "x", 2), ("a", "old", 4), ("b", "y", 6)]
+    rows = fetch_chunks(spark.createDataFrame(chunks, "chunk_path string, chunk_name string, wave_rank long"), str(tmp_path / "remote"), str(tmp_path / "staging"), 2, 1, 0).collect()
+    assert {r.wave_rank: r.status for r in rows} == {1: "damaged", 2: "missing", 3: "fetched", 4: "exists", 5: "exists", 6: "fetched"}
+    assert sorted(os.listdir(tmp_path / "staging")) == ["old", "x", "y"] and (tmp_path / "staging" / "old").read_bytes() == b"before"
 
 
 def test_chunk_status_priorities(spark):

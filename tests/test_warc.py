@@ -38,6 +38,13 @@ def test_payload_holding_a_record_line_is_one_record():
     assert [r.url for r in recs] == ["u1", "u2"]
 
 
+def test_a_length_of_thousands_of_digits_reads_to_the_end():
+    # lengths made up for this test
+    for length, text in (("9" * 5000, "rest"), ("-" + "9" * 5000, ""), ("+" + "0" * 5000 + "2", "re")):
+        recs = _parse(f"WARC/1.0\r\nWARC-Target-URI: u\r\nContent-Length: {length}\r\n\r\nrest".encode())
+        assert [(r.length_ok, r.text) for r in recs] == [(True, text)]
+
+
 def test_missing_uri_and_types():
     raw = (_page("u1", "a") + _rec("WARC/1.0\r\nWARC-Type: conversion\r\nContent-Length: 1", b"b")
            + _page("u3", "c", "WARCINFO") + _page("u4", "d", "response"))
