@@ -3,7 +3,8 @@
 Every document is cut into blocks of words that don't overlap, and these are indexed. Every rolling
 window of a block's length then probes the index, so a passage is found at any shift: a repeat of
 ``width`` words always covers a whole block of either copy. Around each hit, windows of ``width`` words
-are compared over the corpus, and those that stand twice join up to maximal exact repeats.
+are compared over the corpus, and those that stand twice join up to maximal exact repeats. Windows count
+as equal if two independent hashes of all their words are, 128 bits together.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from crawlsift.llm.chunks import answered, bucket_count, by_bucket, chunked, onc
 from crawlsift.llm.steps import discard, in_arrow, stored, tidy
 from crawlsift.llm.words import Words, mix, powers, words_of
 
+_CHUNK_BYTES = 2 << 20  # a chunk's words and windows take about 20 times its size
 _BASE = 0xD6E8FEB86659FD93
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SENT = "bucket int, chunk long, n int, keys binary, places binary, flags binary"
+_SENT = "bucket int, chunk long, n int, keys binary, checks binary, places binary, flags binary"
 _ANSWER = "chunk long, places binary"
 
 
@@ -38,16 +40,18 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def _messages(chunk: int, keys: np.ndarray, places: np.ndarray, flags: np.ndarray, buckets: int, key_bytes: int) -> pa.RecordBatch:
+def _messages(chunk: int, keys: np.ndarray, places: np.ndarray, flags: np.ndarray, buckets: int, checks: np.ndarray | None = None) -> pa.RecordBatch:
+    """What a chunk sends to each bucket; without ``checks``, short keys will do."""
     # places go in order, as steps from one to the next: small numbers, which compress to about a byte
     order = np.argsort(places)
     keys, places, flags = keys[order], places[order], flags[order]
+    more = lambda i: b"" if checks is None else packed(checks[order[i]])
     rows = [
-        (b, chunk, len(i), packed(keys[i], key_bytes), packed(np.diff(places[i], prepend=0).astype(np.uint32)), np.packbits(flags[i], axis=None).tobytes())
+        (b, chunk, len(i), packed(keys[i], 5 if checks is None else 8), more(i), packed(np.diff(places[i], prepend=0).astype(np.uint32)), np.packbits(flags[i], axis=None).tobytes())
         for b, i in by_bucket(keys, buckets)
     ]
-    types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], ["bucket", "chunk", "n", "keys", "places", "flags"])
+    types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], ["bucket", "chunk", "n", "keys", "checks", "places", "flags"])
 
 
 def _probes(block: int, buckets: int):
@@ -61,7 +65,7 @@ def _probes(block: int, buckets: int):
                 start = np.repeat(words.first[:-1], np.diff(words.first))
                 index = np.unique(hashes[(places - start[places]) % block == 0])
                 keys, first, again = once(hashes)
-                yield _messages(chunk, keys, places[first], np.stack([again, np.isin(keys, index, assume_unique=True)], 1), buckets, 5)
+                yield _messages(chunk, keys, places[first], np.stack([again, np.isin(keys, index, assume_unique=True)], 1), buckets)
 
     return run
 
@@ -70,25 +74,31 @@ def _repeated(indexed: bool):
     """Answers the places whose key stands twice and, with ``indexed``, is that of a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        if not rows:
+        sent, keys, flags = [], [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = unpacked(row["keys"], row["n"], np.uint64) ^ mix(np.array([row["bucket"]], np.uint64))
+                keys.append(np.stack([key, unpacked(row["checks"], row["n"], np.uint64)]) if row["checks"] else key[None])
+                flags.append(np.unpackbits(np.frombuffer(row["flags"], np.uint8))[: 2 * row["n"]].reshape(-1, 2).astype(bool))
+                sent.append((row["chunk"], row["n"], row["places"]))
+        if not sent:
             return
-        size = np.array([r["n"] for r in rows])
-        key = np.concatenate([unpacked(r["keys"], r["n"], np.uint64) for r in rows]) ^ mix(np.repeat([r["bucket"] for r in rows], size).astype(np.uint64))
-        flag = np.concatenate([np.unpackbits(np.frombuffer(r["flags"], np.uint8))[: 2 * r["n"]].reshape(-1, 2) for r in rows]).astype(bool)
-        order = np.argsort(key)
-        new = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
-        twice = (np.diff(np.r_[new, len(key)]) > 1) | np.logical_or.reduceat(flag[order, 0], new)
+        key, flag = np.concatenate(keys, axis=1), np.concatenate(flags)
+        del keys, flags
+        order = np.lexsort(key) if len(key) > 1 else np.argsort(key[0])
+        new = np.flatnonzero(np.r_[True, (key[:, order[1:]] != key[:, order[:-1]]).any(0)])
+        size = np.diff(np.r_[new, len(order)])
+        twice = (size > 1) | np.logical_or.reduceat(flag[order, 0], new)
         if indexed:
             twice &= np.logical_or.reduceat(flag[order, 1], new)
-        hit = np.empty(len(key), bool)
-        hit[order] = np.repeat(twice, np.diff(np.r_[new, len(key)]))
-        chunks, places = [], []
-        for row, end in zip(rows, np.cumsum(size)):
-            mine = hit[end - row["n"] : end]
+        hit = np.empty(len(order), bool)
+        hit[order] = np.repeat(twice, size)
+        chunks, places, end = [], [], 0
+        for chunk, n, steps in sent:
+            mine, end = hit[end : end + n], end + n
             if mine.any():
-                chunks.append(row["chunk"])
-                places.append(np.cumsum(unpacked(row["places"], row["n"], np.uint32), dtype=np.uint32)[mine].tobytes())
+                chunks.append(chunk)
+                places.append(np.cumsum(unpacked(steps, n, np.uint32), dtype=np.uint32)[mine].tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(places, pa.binary())], ["chunk", "places"])
 
     return run
@@ -112,7 +122,8 @@ def _extensions(block: int, width: int, buckets: int):
                 hits = _answers(answer)
                 if not len(hits):
                     continue
-                words = words_of(texts_of(texts.values))
+                whole = texts_of(texts.values)
+                words = words_of(whole)
                 places, hashes = window_hashes(words, block)
                 before = np.zeros(len(words.hashes) + width + 1, np.int64)
                 before[places[_same_as(places, hashes, hits)] + 1] = 1
@@ -120,7 +131,8 @@ def _extensions(block: int, width: int, buckets: int):
                 wide, hashes = window_hashes(words, width)
                 near = before[wide + width - block + 1] > before[wide]
                 keys, first, again = once(hashes[near])
-                yield _messages(chunk, keys, wide[near][first], np.stack([again, again], 1), buckets, 8)
+                checks = window_hashes(words_of(whole, seed=1), width)[1][near][first]
+                yield _messages(chunk, keys, wide[near][first], np.stack([again, again], 1), buckets, checks)
 
     return run
 
@@ -163,7 +175,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a repeated or null id are documents of their own, so a repeated row of ``width`` words loses them.
     """
     block = (width + 1) // 2
-    chunks = chunked(docs, id_col, text_col, ordered=False)
+    chunks = chunked(docs, id_col, text_col, ordered=False, chunk_bytes=_CHUNK_BYTES)
     buckets = bucket_count(docs)
     hits = stored(in_arrow(in_arrow(chunks, _probes(block, buckets), _SENT).repartition(buckets, "bucket"), _repeated(True), _ANSWER), "block-hits")
     repeats = stored(

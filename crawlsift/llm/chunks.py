@@ -18,30 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.llm.steps import in_arrow, keyed, stored
-from crawlsift.llm.words import Texts, text_chunks
+from crawlsift.llm.words import CHUNK_BYTES, Texts, text_chunks
 
 CHUNK = "chunk long, doc_ids array<long>, texts array<string>"
 
 
-def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for texts in text_chunks(batch.column(1)):
-            n = len(texts.bounds) - 1
-            part = batch.slice(texts.first_row, n)
-            whole = pa.array([0, n], pa.int32())
-            lists = [pa.ListArray.from_arrays(whole, part.column(0)), pa.ListArray.from_arrays(whole, part.column(1).cast(pa.string()))]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["chunk", "doc_ids", "texts"])
-            number += 1
+def _in_chunks(chunk_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for texts in text_chunks(batch.column(1), chunk_bytes):
+                n = len(texts.bounds) - 1
+                part = batch.slice(texts.first_row, n)
+                whole = pa.array([0, n], pa.int32())
+                lists = [pa.ListArray.from_arrays(whole, part.column(0)), pa.ListArray.from_arrays(whole, part.column(1).cast(pa.string()))]
+                yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["chunk", "doc_ids", "texts"])
+                number += 1
 
+    return run
 
-def chunked(docs: DataFrame, id_col: str, text_col: str, ordered: bool) -> DataFrame:
+
+def chunked(docs: DataFrame, id_col: str, text_col: str, ordered: bool, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The corpus as stored chunks; with ``ordered``, chunk numbers and places in them follow the ids (null last)."""
     rows = keyed(docs, id_col, text_col)
     if ordered:
         by_id = F.col("doc_id").asc_nulls_last()
         rows = rows.repartitionByRange(by_id).sortWithinPartitions(by_id)
-    return stored(in_arrow(rows, _in_chunks, CHUNK), "chunks")
+    return stored(in_arrow(rows, _in_chunks(chunk_bytes), CHUNK), "chunks")
 
 
 def texts_of(texts: pa.Array) -> Texts:

@@ -17,9 +17,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUE = np.random.default_rng(20310301).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_STEP = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -45,11 +43,22 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of values[start:end] for each pair, from one running sum."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(values) + 1)[starts])
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word; another seed gives an independent one.
+
+    Every eight bytes are mixed together with their position before they are added up, so no pattern in
+    a word's letters can cancel out, as it can in a sum of powers.
+    """
+    eights = (ends - starts + 7) >> 3
+    first = np.cumsum(eights) - eights
+    place = np.arange(eights.sum()) - np.repeat(first, eights)
+    at = np.repeat(starts, eights) + 8 * place
+    padded = np.append(data, np.zeros(8, np.uint8))
+    values = np.ndarray((len(data) + 1,), "<u8", padded.data, 0, (1,))[at]
+    spare = np.maximum(at + 8 - np.repeat(ends, eights), 0).astype(np.uint64) * np.uint64(8)
+    values = values << spare >> spare
+    values = mix(values + (place + (seed << 40)).astype(np.uint64) * np.uint64(_STEP))
+    return mix(np.add.reduceat(values, first) + (ends - starts).astype(np.uint64) * np.uint64(_STEP))
 
 
 @dataclass
@@ -86,14 +95,14 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         row = end
 
 
-def words_of(texts: Texts, lower: bool = False) -> Words:
+def words_of(texts: Texts, lower: bool = False, seed: int = 0) -> Words:
     """Words of the texts in order; with ``lower``, A-Z count as a-z."""
     data, bounds = texts.data, texts.bounds
     n = len(data)
-    if not n:
+    space = _SPACE[data]
+    if space.all():
         empty = np.zeros(0, np.int64)
         return Words(empty, empty, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    space = _SPACE[data]
     before, after = np.ones(n, bool), np.ones(n, bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     inner = bounds[(bounds > 0) & (bounds < n)]
@@ -101,5 +110,4 @@ def words_of(texts: Texts, lower: bool = False) -> Words:
     after[inner - 1] = True
     starts = np.flatnonzero(~space & before)
     ends = np.flatnonzero(~space & after) + 1
-    values = _BYTE_VALUE[_LOWER[data] if lower else data]
-    return Words(starts, ends, rolling(values, starts, ends), np.searchsorted(starts, bounds))
+    return Words(starts, ends, word_hashes(_LOWER[data] if lower else data, starts, ends, seed), np.searchsorted(starts, bounds))

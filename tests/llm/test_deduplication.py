@@ -134,3 +134,15 @@ def test_suffix_order_is_alphabetical():
 @pytest.mark.parametrize("operator", [exact_copies, near_copies, without_repeats, without_repeated_bytes])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_patterned_words_and_passages_stay_apart(spark):
+    """Words whose letters alternate by a known pattern have equal sums of powers, though no letter agrees."""
+    pattern = "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    one, other = pattern[:1024], pattern[:1024].translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, " ".join([one] + [f"w{i}" for i in range(40)])), (2, " ".join([other] + [f"v{i}" for i in range(40)])), (3, one), (4, other)], "doc_id long, text string")
+    assert all(r.kept for r in near_copies(docs).collect())
+    rows = [(i, " ".join([word] * 34 + [f"end{i}"])) for i, word in enumerate((one, other))]
+    assert [r.n_removed for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
