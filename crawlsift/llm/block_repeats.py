@@ -20,11 +20,11 @@ from crawlsift.llm.chunks import answered, bucket_count, by_bucket, chunked, onc
 from crawlsift.llm.steps import discard, in_arrow, stored, tidy
 from crawlsift.llm.words import Words, mix, powers, words_of
 
-_CHUNK_BYTES = 2 << 20  # a chunk's words and windows take about 20 times its size
+_CHUNK_BYTES = 1 << 20  # a chunk's words and windows take about 20 times its size
 _BASE = 0xD6E8FEB86659FD93
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SENT = "bucket int, chunk long, n int, keys binary, checks binary, places binary, flags binary"
-_ANSWER = "chunk long, places binary"
+_ANSWER = "chunk long, bucket int, places binary"
 
 
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,14 +40,11 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def _messages(chunk: int, keys: np.ndarray, places: np.ndarray, flags: np.ndarray, buckets: int, checks: np.ndarray | None = None) -> pa.RecordBatch:
-    """What a chunk sends to each bucket; without ``checks``, short keys will do."""
-    # places go in order, as steps from one to the next: small numbers, which compress to about a byte
-    order = np.argsort(places)
-    keys, places, flags = keys[order], places[order], flags[order]
-    more = lambda i: b"" if checks is None else packed(checks[order[i]])
+def _messages(chunk: int, keys: np.ndarray, flags: np.ndarray, buckets: int, places: np.ndarray | None = None, checks: np.ndarray | None = None) -> pa.RecordBatch:
+    """What a chunk sends to each bucket. Without ``places`` the answer counts the keys sent; without ``checks``, short keys will do."""
+    more = lambda values, i: b"" if values is None else packed(values[i])
     rows = [
-        (b, chunk, len(i), packed(keys[i], 5 if checks is None else 8), more(i), packed(np.diff(places[i], prepend=0).astype(np.uint32)), np.packbits(flags[i], axis=None).tobytes())
+        (b, chunk, len(i), packed(keys[i], 4 if checks is None else 8), more(checks, i), more(places, i), np.packbits(flags[i], axis=None).tobytes())
         for b, i in by_bucket(keys, buckets)
     ]
     types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
@@ -64,14 +61,14 @@ def _probes(block: int, buckets: int):
                 places, hashes = window_hashes(words, block)
                 start = np.repeat(words.first[:-1], np.diff(words.first))
                 index = np.unique(hashes[(places - start[places]) % block == 0])
-                keys, first, again = once(hashes)
-                yield _messages(chunk, keys, places[first], np.stack([again, np.isin(keys, index, assume_unique=True)], 1), buckets)
+                keys, _, again = once(hashes)
+                yield _messages(chunk, keys, np.stack([again, np.isin(keys, index, assume_unique=True)], 1), buckets)
 
     return run
 
 
 def _repeated(indexed: bool):
-    """Answers the places whose key stands twice and, with ``indexed``, is that of a block."""
+    """Answers which keys stand twice and, with ``indexed``, are that of a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent, keys, flags = [], [], []
@@ -80,7 +77,7 @@ def _repeated(indexed: bool):
                 key = unpacked(row["keys"], row["n"], np.uint64) ^ mix(np.array([row["bucket"]], np.uint64))
                 keys.append(np.stack([key, unpacked(row["checks"], row["n"], np.uint64)]) if row["checks"] else key[None])
                 flags.append(np.unpackbits(np.frombuffer(row["flags"], np.uint8))[: 2 * row["n"]].reshape(-1, 2).astype(bool))
-                sent.append((row["chunk"], row["n"], row["places"]))
+                sent.append((row["chunk"], row["bucket"], row["n"], row["places"]))
         if not sent:
             return
         key, flag = np.concatenate(keys, axis=1), np.concatenate(flags)
@@ -93,24 +90,25 @@ def _repeated(indexed: bool):
             twice &= np.logical_or.reduceat(flag[order, 1], new)
         hit = np.empty(len(order), bool)
         hit[order] = np.repeat(twice, size)
-        chunks, places, end = [], [], 0
-        for chunk, n, steps in sent:
-            mine, end = hit[end : end + n], end + n
-            if mine.any():
-                chunks.append(chunk)
-                places.append(np.cumsum(unpacked(steps, n, np.uint32), dtype=np.uint32)[mine].tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(places, pa.binary())], ["chunk", "places"])
+        rows, end = [], 0
+        for chunk, bucket, n, places in sent:
+            mine, end = np.flatnonzero(hit[end : end + n]).astype(np.uint32), end + n
+            if len(mine):
+                rows.append((chunk, bucket, (unpacked(places, n, np.uint32)[mine] if places else mine).tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.int32(), pa.binary()))], ["chunk", "bucket", "places"])
 
     return run
 
 
-def _answers(value: pa.Scalar) -> np.ndarray:
+def _places(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(b"".join(a["places"] for a in value.as_py() or []), np.uint32).astype(np.int64)
 
 
-def _same_as(places: np.ndarray, hashes: np.ndarray, answers: np.ndarray) -> np.ndarray:
-    """Which windows have the content of one that an answer names."""
-    return np.isin(hashes, hashes[np.searchsorted(places, answers)])
+def _hit_hashes(hashes: np.ndarray, answers: pa.Scalar, buckets: int) -> np.ndarray:
+    """The window hashes that the answers count out, in the order in which they were sent."""
+    keys = np.unique(hashes)
+    of_bucket = dict(by_bucket(keys, buckets))
+    return np.concatenate([keys[of_bucket[a["bucket"]][np.frombuffer(a["places"], np.uint32)]] for a in answers.as_py()])
 
 
 def _extensions(block: int, width: int, buckets: int):
@@ -119,20 +117,19 @@ def _extensions(block: int, width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts, answer in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-                hits = _answers(answer)
-                if not len(hits):
+                if not answer.is_valid:
                     continue
                 whole = texts_of(texts.values)
                 words = words_of(whole)
                 places, hashes = window_hashes(words, block)
                 before = np.zeros(len(words.hashes) + width + 1, np.int64)
-                before[places[_same_as(places, hashes, hits)] + 1] = 1
+                before[places[np.isin(hashes, _hit_hashes(hashes, answer, buckets))] + 1] = 1
                 before = np.cumsum(before)
                 wide, hashes = window_hashes(words, width)
                 near = before[wide + width - block + 1] > before[wide]
                 keys, first, again = once(hashes[near])
                 checks = window_hashes(words_of(whole, seed=1), width)[1][near][first]
-                yield _messages(chunk, keys, wide[near][first], np.stack([again, again], 1), buckets, checks)
+                yield _messages(chunk, keys, np.stack([again, again], 1), buckets, wide[near][first].astype(np.uint32), checks)
 
     return run
 
@@ -142,11 +139,11 @@ def _kept(width: int, with_text: bool):
         for batch in batches:
             for ids, texts, answer in zip(batch.column(1), batch.column(2), batch.column(3)):
                 whole = texts_of(texts.values)
-                words, repeats = words_of(whole), _answers(answer)
+                words, repeats = words_of(whole), _places(answer)
                 gone = np.zeros(len(words.hashes) + 1, np.int64)
                 if len(repeats):
                     places, hashes = window_hashes(words, width)
-                    places = places[_same_as(places, hashes, repeats)]
+                    places = places[np.isin(hashes, hashes[np.searchsorted(places, repeats)])]
                     gone[places] += 1
                     np.subtract.at(gone, places + width, 1)
                 gone = np.cumsum(gone)[:-1] > 0
@@ -176,7 +173,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     block = (width + 1) // 2
     chunks = chunked(docs, id_col, text_col, ordered=False, chunk_bytes=_CHUNK_BYTES)
-    buckets = bucket_count(docs)
+    buckets = 2 * bucket_count(docs)
     hits = stored(in_arrow(in_arrow(chunks, _probes(block, buckets), _SENT).repartition(buckets, "bucket"), _repeated(True), _ANSWER), "block-hits")
     repeats = stored(
         in_arrow(in_arrow(answered(chunks, hits), _extensions(block, width, buckets), _SENT).repartition(buckets, "bucket"), _repeated(False), _ANSWER), "block-repeats"
