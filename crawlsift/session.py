@@ -135,7 +135,11 @@ def discard(df) -> None:
     path = getattr(df, "_crawlsift_path", None)
     if path is None or path not in _MADE:
         return
-    spark = df.sparkSession
+    delete_own(df.sparkSession, path)
+    _MADE.discard(path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
-    _MADE.discard(path)
