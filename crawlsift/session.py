@@ -81,6 +81,18 @@ def spread(df):
     return df.repartition(int(partitions), *df.columns) if partitions else df
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, each query's shuffle files go as soon as it ends, for queries whose result is stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table under the checkpoint root and return it read back.
 
@@ -90,7 +102,8 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    with short_lived_shuffles(spark):
+        df.write.mode("overwrite").parquet(path)
     _MADE.add(path)
     out = spark.read.schema(df.schema).parquet(path)
     out._crawlsift_path = path
