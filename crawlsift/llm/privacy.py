@@ -4,7 +4,7 @@ Everything here is built-in Spark expressions. E-mail and IP addresses, card and
 by pattern; each distinct value is a protected entity. A term discloses an entity when seeing the term
 says nearly as much as seeing the entity itself: their pointwise mutual information over the corpus,
 as a share of the entity's information content, reaches a threshold (Sanchez and Batet, "C-sanitized",
-2016). Such terms are removed wherever they stand in a document that holds the entity. Terms and
+2016). It must also make the entity likelier than not, whatever the size of the corpus. Such terms are removed wherever they stand in a document that holds the entity. Terms and
 entities count as seen together if one text holds both, however far apart; copies of a text count once.
 """
 
@@ -117,9 +117,10 @@ def with_pattern_spans(rows: DataFrame, reach: int = 0) -> DataFrame:
 
 
 _TERM = "[\\p{L}][\\p{L}'-]*"
-#: So many texts with a term but without the entity are assumed besides those seen. Few texts together are
-#: then weak evidence, which only a large corpus makes up for.
+#: So many texts with a term but without the entity are assumed besides those seen. A word that stands in
+#: one text only then leaves that text's entities unlikely.
 _UNSEEN = 2
+_LIKELY = 0.5
 
 
 def _terms(text: Column) -> Column:
@@ -151,7 +152,7 @@ def disclosing_terms(texts: DataFrame, holders: DataFrame, threshold: float) ->
     together = pairs.groupBy("places", "n_entity", "term").agg(F.count("*").alias("n_both"))
     share = F.col("n_entity") / F.lit(texts.select("print").distinct().count())
     given_term = (F.col("n_both") + _UNSEEN * share) / (F.col("n_term") + _UNSEEN)
-    telling = together.join(n_term, "term").filter((share < 1) & (F.log(given_term / share) >= -threshold * F.log(share)))
+    telling = together.join(n_term, "term").filter((share < 1) & (given_term >= _LIKELY) & (F.log(given_term / share) >= -threshold * F.log(share)))
     telling = stored(telling.select("places", "term"), "privacy-telling")
     return pairs.join(telling, ["places", "term"]).groupBy("print").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 

@@ -149,6 +149,16 @@ def test_telling_terms_far_from_a_rare_entity(spark):
     assert out[0] == out[1] == ["Émile", "Zorblatt"] and not any(out[i] for i in range(2, len(texts)))
 
 
+@pytest.mark.parametrize("n_others", [1_000, 100_000])
+def test_telling_terms_dont_depend_on_the_number_of_other_texts(spark, n_others):
+    """People and addresses are made up for the test."""
+    letters = [(i, f"Write to Quirina{word} at q@example.test") for i, word in enumerate(("", " Vexley", " now", " today"))]
+    others = spark.range(10, 10 + n_others).selectExpr("id as doc_id", "concat('note', translate(id, '0123456789', 'abcdefghij'), ' write to us at noon') as text")
+    docs = spark.createDataFrame(letters, "doc_id long, text string").union(others)
+    terms = {r.doc_id: [s.value for s in r.term] for r in privacy.found(docs).filter("doc_id < 10").collect()}
+    assert terms == {i: ["Quirina"] for i in range(4)}
+
+
 def test_quality_rules(spark):
     words = [f"word{i}" for i in range(400)]
     good = [(i, " ".join(words[i : i + 150 + i]), "en", "a") for i in range(120)]
