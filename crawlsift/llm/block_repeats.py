@@ -20,7 +20,7 @@ from crawlsift.llm.chunks import answered, bucket_count, by_bucket, chunked, onc
 from crawlsift.llm.steps import discard, in_arrow, stored, tidy
 from crawlsift.llm.words import Words, mix, powers, words_of
 
-_CHUNK_BYTES = 1 << 20  # a chunk's words and windows take about 20 times its size
+_CHUNK_BYTES = 1 << 18  # rows of half a megabyte and more fragment a Java heap
 _BASE = 0xD6E8FEB86659FD93
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SENT = "bucket int, chunk long, n int, keys binary, checks binary, places binary, flags binary"
@@ -173,7 +173,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     block = (width + 1) // 2
     chunks = chunked(docs, id_col, text_col, ordered=False, chunk_bytes=_CHUNK_BYTES)
-    buckets = 2 * bucket_count(docs)
+    buckets = bucket_count(docs)
     hits = stored(in_arrow(in_arrow(chunks, _probes(block, buckets), _SENT).repartition(buckets, "bucket"), _repeated(True), _ANSWER), "block-hits")
     repeats = stored(
         in_arrow(in_arrow(answered(chunks, hits), _extensions(block, width, buckets), _SENT).repartition(buckets, "bucket"), _repeated(False), _ANSWER), "block-repeats"
