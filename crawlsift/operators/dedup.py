@@ -181,6 +181,36 @@ def vertex_pairs(sj: SetJoin) -> DataFrame:
     return from_links.union(copies).groupBy("g", "url_a", "url_b").agg(F.min("distance").alias("distance"))
 
 
+def vertex_degrees(sj: SetJoin) -> DataFrame:
+    """(g, url, degree, min_distance): each linked vertex's number of neighbours and its nearest one's distance.
+
+    Urls that hold one set only, as copies do, are counted per set, not paired: all of a set's have the
+    same neighbours. Only urls that hold several sets, whose neighbours may coincide, are listed one by one.
+    """
+    n_sets = materialize(sj.members.groupBy("g", "url").agg(F.count(F.lit(1)).alias("n_sets")), "urls-sets")
+    members = materialize(sj.members.join(n_sets, ["g", "url"]), "urls-of-sets")
+    single, several = members.filter("n_sets = 1").drop("n_sets"), members.filter("n_sets > 1").drop("n_sets")
+    a, b = F.col("set_a"), F.col("set_b")
+    near = sj.links.select("g", a.alias("set_id"), b.alias("other"), "distance").union(sj.links.select("g", b, a, "distance")).union(
+        sj.sets.select("g", "set_id", "set_id", F.lit(0.0)))
+    by_set = near.select("g", F.hex("set_id").alias("of"), F.lit(None).cast("string").alias("own"), "other", "distance", (F.col("set_id") == F.col("other")).alias("itself"))
+    by_url = several.join(near, ["g", "set_id"]).groupBy("g", "url", "other").agg(F.min("distance").alias("distance"))
+    reach = materialize(by_set.union(by_url.select("g", F.concat(F.lit("u"), "url"), "url", "other", "distance", F.lit(False))), "reachable-sets")
+
+    one_url = F.col("rep_url") == F.col("max_url")
+    alone = one_url & (F.col("itself") | F.coalesce(F.col("own") == F.col("rep_url"), F.lit(False)))  # no neighbour holds this set
+    n_single = single.groupBy("g", "set_id").agg(F.count(F.lit(1)).alias("n_single"))
+    others = sj.sets.select("g", "set_id", "rep_url", "max_url").join(n_single, ["g", "set_id"], "left").withColumnRenamed("set_id", "other")
+    counts = reach.join(others, ["g", "other"]).groupBy("g", "of").agg(
+        F.coalesce(F.sum("n_single"), F.lit(0)).alias("n_single"), F.min(F.when(~alone, F.col("distance"))).alias("min_distance"))
+    listed = reach.join(several.withColumnRenamed("set_id", "other"), ["g", "other"]).filter("own is null or own <> url").select("g", "of", "url").distinct()
+    counts = materialize(counts.join(listed.groupBy("g", "of").agg(F.count(F.lit(1)).alias("n_listed")), ["g", "of"], "left").fillna(0, ["n_listed"]), "neighbour-counts")
+    # a single-set url is itself among its set's urls
+    vertices = single.select("g", F.hex("set_id").alias("of"), "url", F.lit(1).alias("itself")).union(several.select("g", F.concat(F.lit("u"), "url"), "url", F.lit(0)).distinct())
+    degree = F.col("n_single") + F.col("n_listed") - F.col("itself")
+    return vertices.join(counts, ["g", "of"]).select("g", "url", degree.alias("degree"), "min_distance").filter("degree > 0")
+
+
 def edge_vertex_keys(sj: SetJoin) -> DataFrame:
     """(g, url) of every vertex with at least one link, without enumerating pairs."""
     multi = sj.sets.filter(F.col("rep_url") != F.col("max_url")).select("g", "set_id")

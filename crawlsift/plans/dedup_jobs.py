@@ -66,13 +66,8 @@ def edge_vertices(spark: SparkSession, tables: str, threshold: float = 0.1) -> D
 
 def duplicate_graph(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:
     """Linked vertices with their degree and smallest edge distance."""
-    p = _pairs(spark, tables, threshold)
-    ends = p.select("g", F.col("url_a").alias("url"), "distance").union(
-        p.select("g", F.col("url_b").alias("url"), "distance")
-    )
-    return ends.groupBy("g", "url").agg(
-        F.count(F.lit(1)).alias("degree"), F.min("distance").alias("min_distance")
-    ).select(dedup.group_language(F.col("g")).alias("language"), "url", "degree", "min_distance")
+    degrees = dedup.vertex_degrees(dedup.token_graph_join(_docs(spark, tables), threshold))
+    return degrees.select(dedup.group_language(F.col("g")).alias("language"), "url", "degree", "min_distance")
 
 
 def connected_components(spark: SparkSession, tables: str, threshold: float = 0.1) -> DataFrame:

@@ -96,3 +96,17 @@ def test_near_copy_group_costs_linear_round_one(spark):
                   for r in dedup.survivors(graph).collect()), key=repr)
     assert got == clusters(rows)
 
+
+
+def test_degrees_without_pairs(spark):
+    rows = _rows(60)
+    # a url with several texts, one of them shared, and a text that only it holds
+    rows += [("https://mixed.test/", rows[i][1] + more, "f", T0, "de") for i in (0, 1) for more in ("", " tail")]
+    sj = dedup.token_graph_join(spark.createDataFrame(rows, CRAWL_DOCS))
+    pairs = dedup.vertex_pairs(sj).collect()
+    want = {}
+    for p in pairs:
+        for url in (p.url_a, p.url_b):
+            degree, nearest = want.get(url, (0, 1.0))
+            want[url] = (degree + 1, min(nearest, p.distance))
+    assert {r.url: (r.degree, r.min_distance) for r in dedup.vertex_degrees(sj).collect()} == want
