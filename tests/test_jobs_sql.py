@@ -9,6 +9,7 @@ from crawlsift.plans import acquisition_jobs as acq
 from crawlsift.plans import corpus_jobs as cj
 from crawlsift.plans import dedup_jobs as dj
 from crawlsift.plans import dedup_sql as ds
+from crawlsift.plans import lookup_jobs as lj
 
 CASES = [
     (cj.language_filter, cj.LANGUAGE_FILTER_SQL), (cj.language_counts, cj.LANGUAGE_COUNTS_SQL),
@@ -35,7 +36,7 @@ CASES = [
     (dj.exact_duplicate_groups, ds.EXACT_DUPLICATE_GROUPS_SQL),
     (dj.revision_distance, ds.REVISION_DISTANCE_SQL),
     (dj.cluster_size_histogram, ds.CLUSTER_SIZE_HISTOGRAM_SQL),
-    (dj.dedup_savings_by_batch, ds.DEDUP_SAVINGS_BY_BATCH_SQL),
+    (dj.dedup_savings_by_batch, ds.DEDUP_SAVINGS_BY_BATCH_SQL), (lj.page_lookup, lj.PAGE_LOOKUP_SQL),
 ]
 
 
