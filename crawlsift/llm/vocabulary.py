@@ -33,6 +33,29 @@ def read_model(path: str) -> dict:
         return json.load(file)
 
 
+@lru_cache(maxsize=2)
+def unknown_letters(path: str) -> frozenset[str]:
+    """Letters and numbers that the vocabulary's own library splits off, as its Unicode tables don't know them.
+
+    Texts that hold one are for that library alone.
+    """
+    split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+
+    def apart(pattern: str, neighbour: str) -> tuple[list[str], set[int]]:
+        found = regex.findall(pattern, "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)])))
+        return found, {start for _, (start, _) in split(" ".join(neighbour + c for c in found))}
+
+    letters, starts = apart(r"\p{L}", "a")
+    unknown = [c for i, c in enumerate(letters) if 3 * i + 1 in starts]
+    numbers, starts = apart(r"\p{N}", "-")
+    unknown += [c for i, c in enumerate(numbers) if 3 * i + 1 not in starts]
+    return frozenset(unknown)
+
+
+#: Characters behind the scripts that most texts are written in; only they can be unknown letters.
+RARE = re.compile("[\u0500-\U0010ffff]")
+
+
 @lru_cache(maxsize=2)
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level vocabulary at ``path``; ids are ranks, and special strings in a text count as such."""
@@ -51,8 +74,9 @@ class WordEndEncoder:
 
     White space separates words and carries no ids, so every white-space-free chunk is encoded on its
     own and remembered. Unknown chunks are encoded together: a zero byte marks each word's end, which
-    turns end-marked symbols into ordinary merges. Texts that hold a zero byte, a special token or a
-    control character that Python takes for white space go to the ``tokenizers`` library whole.
+    turns end-marked symbols into ordinary merges. Texts that hold a zero byte, a special token, a
+    control character that Python takes for white space, or a letter that the ``tokenizers`` library
+    doesn't know go to that library whole.
     """
 
     _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -82,6 +106,7 @@ class WordEndEncoder:
                 self.ids[ranks[as_bytes(token)]] = i
         self.encoding = tiktoken.Encoding("word-end", pat_str="[^\\x00\n]+\\x00|\n|\\x00", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.unknown = unknown_letters(path)
 
     def _marked(self, chunk: str) -> str:
         """The chunk with each word's end marked; plain words are told without the pattern."""
@@ -103,7 +128,7 @@ class WordEndEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """For each text, its ids as little-endian integers of ``dtype``."""
-        split = [None if self._UNUSUAL.search(t) else t.split() for t in texts]
+        split = [None if self._UNUSUAL.search(t) or (RARE.search(t) and not self.unknown.isdisjoint(t)) else t.split() for t in texts]
         seen = set().union(*(s for s in split if s))
         new = seen.difference(self.known)
         if new:

@@ -1,6 +1,8 @@
 """Quality, privacy, page text, tokens and packing on small tables that the tests make up."""
 
+import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -21,16 +23,30 @@ def docs(spark):
     return spark.createDataFrame([(i, t, "n") for i, t in enumerate(ODD)] + [(3, ODD[3], None), (None, "no id", None)], "doc_id long, text string, ids string").repartition(3)
 
 
+def random_texts(n, seed=5):
+    """Noise from all of Unicode between ASCII, with letters that older Unicode versions lack."""
+    rng = random.Random(seed)
+    any_character = lambda: chr(rng.choice([rng.randrange(0x80, 0xD800), rng.randrange(0xE000, 0x110000), 0x1DF3C, 0x588, 0xC5C]))
+    return ["".join(any_character() if rng.random() < 0.2 else chr(rng.randrange(128)) for _ in range(rng.randint(1, 40))) for _ in range(n)]
+
+
 def test_automaton_equals_library():
     library, own = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), Automaton(tokenizer("byte_bpe_50k.json"))
-    for text in ODD[1:]:
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids and own.decode(ids) == library.decode(ids, skip_special_tokens=False) == text
+    texts = [*ODD[1:], *random_texts(5000), "\U0001df3c'll"]
+    for text, (ids, decoded) in zip(texts, own.encode(texts), strict=True):
+        assert ids == ",".join(map(str, library.encode(text, add_special_tokens=False).ids)) and decoded == text.encode()
 
 
 def test_encoded_rows(docs):
-    out = encoded(docs, tokenizer("byte_bpe_50k.json")).collect()
-    assert len(out) == len(ODD) + 2 and {r["n_tokens"] for r in out if r["doc_id"] in (0, 1)} == {0}
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    out = sorted(map(tuple, encoded(docs, tokenizer("byte_bpe_50k.json")).collect()), key=str)
+    want = []
+    for doc_id, text, _ in docs.collect():
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        want.append((doc_id, len(ids), *digests, ids))
+    assert out == sorted(want, key=str)
+    assert encoded(docs.limit(0), tokenizer("byte_bpe_50k.json")).count() == 0
 
 
 def test_packing_keeps_every_token(docs):
