@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import base_name, tokenize, word_count
-from crawlsift.session import spread
+from crawlsift.session import materialize, spread
 from crawlsift.sources.tables import read_table
 
 DEFAULT_LANGUAGES = ("ru", "uk", "it", "de", "el")
@@ -317,6 +317,35 @@ FROM words WHERE token <> '' GROUP BY language, token
 """
 
 
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """(language, first_word, second_word, n_pairs, dice) for all words that follow each other in a text."""
+    words = F.filter(tokenize(F.col("raw_text")), lambda t: t != F.lit(""))
+    rows = docs.select("language", words.alias("words")).filter(F.size("words") > 1)
+    places = F.sequence(F.lit(0), F.size("words") - 2)
+    each = rows.select("language", F.inline(F.transform(places, lambda i: F.struct(F.get("words", i).alias("first_word"), F.get("words", i + 1).alias("second_word")))))
+    # stored, so that the joins at a very common word can be split
+    pairs = materialize(each.groupBy("language", "first_word", "second_word").agg(F.count(F.lit(1)).alias("n_pairs")), "word-pairs")
+    counted = pairs
+    for word, count in (("first_word", "n_first"), ("second_word", "n_second")):
+        totals = materialize(pairs.groupBy(F.col("language").alias("of"), F.col(word).alias("word")).agg(F.sum("n_pairs").alias(count)), "word-totals")
+        counted = counted.join(totals, F.col("language").eqNullSafe(F.col("of")) & (F.col(word) == F.col("word"))).drop("of", "word")
+    return counted.select("language", "first_word", "second_word", "n_pairs", (2 * F.col("n_pairs") / (F.col("n_first") + F.col("n_second"))).alias("dice"))
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Which words go together in each language: neighbouring words with their frequency and Dice coefficient."""
+    return word_pairs(_token_docs(spark, tables))
+
+
+COLLOCATIONS_SQL = "WITH " + LOWERED_DOCS_SQL + """,
+words AS (SELECT language, list_filter(tokens, lambda t: t <> '') AS w FROM tokenized),
+pairs AS (SELECT language, unnest(list_zip(w[:-2], w[2:])) AS p FROM words WHERE len(w) > 1),
+counts AS (SELECT language, p[1] AS first_word, p[2] AS second_word, count(*) AS n_pairs FROM pairs GROUP BY ALL)
+SELECT *, 2 * n_pairs / (sum(n_pairs) OVER (PARTITION BY language, first_word) + sum(n_pairs) OVER (PARTITION BY language, second_word))::DOUBLE AS dice
+FROM counts
+"""
+
+
 def top_tokens(freq: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent tokens per language, ties by token."""
     order = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("token"))

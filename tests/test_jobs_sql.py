@@ -20,7 +20,7 @@ CASES = [
     (cj.url_repeat_report, cj.URL_REPEAT_REPORT_SQL), (cj.page_history, cj.PAGE_HISTORY_SQL), (cj.tokenize_docs, cj.TOKENIZE_SQL),
     (cj.token_count, cj.TOKEN_COUNT_SQL), (cj.token_frequencies, cj.TOKEN_FREQUENCIES_SQL),
     (cj.top_tokens_per_language, cj.TOP_TOKENS_PER_LANGUAGE_SQL),
-    (cj.corpus_language_report, cj.CORPUS_LANGUAGE_REPORT_SQL), (cj.counts_scan, cj.COUNTS_SCAN_SQL),
+    (cj.collocations, cj.COLLOCATIONS_SQL), (cj.corpus_language_report, cj.CORPUS_LANGUAGE_REPORT_SQL), (cj.counts_scan, cj.COUNTS_SCAN_SQL),
     (cj.language_totals, cj.LANGUAGE_TOTALS_SQL),
     (acq.manifest_scan, acq.MANIFEST_SCAN_SQL), (acq.chunk_locations, acq.CHUNK_LOCATIONS_SQL),
     (acq.ledger_scan, acq.LEDGER_SCAN_SQL), (acq.pending_chunks, acq.PENDING_CHUNKS_SQL),
