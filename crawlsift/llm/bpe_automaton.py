@@ -29,7 +29,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from crawlsift.llm.steps import in_arrow, keyed
-from crawlsift.llm.vocabulary import BYTE_LEVEL_WORDS, KNOWN_WORDS, RARE, byte_values, read_model, unknown_letters
+from crawlsift.llm.vocabulary import BYTE_LEVEL_WORDS, RARE, byte_values, read_model, unknown_letters
+
+KNOWN_WORDS = 400_000  # distinct pieces of text to remember
 
 
 class Table:

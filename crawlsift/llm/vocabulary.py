@@ -1,7 +1,6 @@
 """Fast encoders for public tokenizer files, equal in result to the ``tokenizers`` library.
 
-Rare words make up most of the distinct ones, so both encoders hand long strings to compiled code
-and keep the ids of words already seen in a table of bounded size.
+Rare words make up most of the distinct ones, so long strings are handed to compiled code.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from tokenizers import Tokenizer
 
 #: How byte-level vocabularies split text into words before merging.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000
 
 
 def byte_values() -> dict[str, int]:
@@ -69,18 +67,27 @@ def byte_level_ids(path: str, text: str) -> np.ndarray:
     return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """For every code point: 0 for white space, 1 for letters, 2 for numbers, 3 for anything else."""
+    kinds = np.full(0x110000, 3, np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+        kinds[np.frombuffer("".join(regex.findall(pattern, every)).encode("utf-32-le"), np.uint32)] = kind
+    return kinds
+
+
 class WordEndEncoder:
     """Encodes with a lower-casing vocabulary whose words end in a marked token.
 
-    White space separates words and carries no ids, so every white-space-free chunk is encoded on its
-    own and remembered. Unknown chunks are encoded together: a zero byte marks each word's end, which
-    turns end-marked symbols into ordinary merges. Texts that hold a zero byte, a special token, a
-    control character that Python takes for white space, or a letter that the ``tokenizers`` library
-    doesn't know go to that library whole.
+    White space separates words and carries no ids. Words are runs of letters, single numbers, runs of
+    other characters, and English endings such as 's. Many texts are taken as one array of characters, in
+    which a zero byte marks each word's end; that turns end-marked symbols into ordinary merges. Texts
+    that hold a zero byte, a special token, a control character that counts as white space to some, or a
+    letter that the ``tokenizers`` library doesn't know go to that library whole.
     """
 
-    _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-    _UNUSUAL = re.compile("[\x00\x1c-\x1f]|<\\|")
+    _UNUSUAL = "\x00\x1c\x1d\x1e\x1f"
     _END = "</w>"
 
     def __init__(self, path: str):
@@ -104,49 +111,39 @@ class WordEndEncoder:
         for token, i in vocab.items():
             if token not in special:
                 self.ids[ranks[as_bytes(token)]] = i
-        self.encoding = tiktoken.Encoding("word-end", pat_str="[^\\x00\n]+\\x00|\n|\\x00", mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
+        self.encoding = tiktoken.Encoding("word-end", pat_str="[^\\x00\n ]+\\x00|\n", mergeable_ranks=ranks, special_tokens={})
         self.unknown = unknown_letters(path)
 
-    def _marked(self, chunk: str) -> str:
-        """The chunk with each word's end marked; plain words are told without the pattern."""
-        if chunk.isalpha():
-            return chunk + "\0"
-        if chunk[-1:] in ",.!" and chunk[:-1].isalpha():
-            return f"{chunk[:-1]}\0{chunk[-1]}\0"
-        return self._WORDS.sub("\\g<0>\0", chunk)
-
-    def _learn(self, chunks: list[str]) -> None:
-        if len(self.known) + len(chunks) > 2 * KNOWN_WORDS:
-            self.known.clear()
-        plain = unicodedata.normalize("NFC", "\n".join(chunks)).replace("\u03a3", "\u03c3").lower()
-        ranks = self.encoding.encode_to_numpy("\n".join(map(self._marked, plain.split("\n"))))
-        breaks = np.flatnonzero(ranks == 10)
+    def _marked(self, text: str) -> str:
+        """The text with each word's end marked, and spaces for all white space but line feeds."""
+        points = np.frombuffer(f"{text}\n\n\n".encode("utf-32-le"), np.uint32)
+        kind = character_kinds()[points]
+        ends = (kind > 0) & ((kind == 2) | (kind != np.append(kind[1:], 0)))
+        quotes = np.flatnonzero(points == ord("'"))
+        quotes = quotes[(quotes == 0) | (kind[quotes - 1] != 3)]  # inside a run of other characters it is one of them
+        for endings, size in ((("s", "t", "m", "d"), 1), (("re", "ve", "ll"), 2)):
+            for ending in endings:
+                found = quotes[np.all([points[quotes + 1 + i] == ord(c) for i, c in enumerate(ending)], axis=0)]
+                ends[found], ends[found + size] = False, True
+        marked = np.zeros(len(points) + np.count_nonzero(ends), np.uint32)
+        marked[np.arange(len(points)) + np.cumsum(ends) - ends] = np.where((kind == 0) & (points != 10), 32, points)
+        return marked.tobytes().decode("utf-32-le")
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        text = unicodedata.normalize("NFC", "\n".join([t.replace("\n", " ") for t in texts])).replace("\u03a3", "\u03c3").lower()
+        ranks = self.encoding.encode_to_numpy(self._marked(text))
+        breaks = np.flatnonzero(ranks == 10).tolist()
         ids = self.ids[ranks]
-        for chunk, start, end in zip(chunks, [0, *(breaks + 1)], [*breaks, len(ids)]):
-            self.known[chunk] = ids[start:end].tobytes()
+        return [ids[start:end].tobytes() for start, end in zip([0, *[b + 1 for b in breaks]], breaks[: len(texts)])]
+
+    def _is_plain(self, text: str) -> bool:
+        return not ("<|" in text or any(c in text for c in self._UNUSUAL) or (not text.isascii() and RARE.search(text) and not self.unknown.isdisjoint(text)))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """For each text, its ids as little-endian integers of ``dtype``."""
-        split = [None if self._UNUSUAL.search(t) or (RARE.search(t) and not self.unknown.isdisjoint(t)) else t.split() for t in texts]
-        seen = set().union(*(s for s in split if s))
-        new = seen.difference(self.known)
-        if new:
-            self._learn(list(new))
-            lost = seen.difference(self.known)  # the table was emptied to make room
-            if lost:
-                self._learn_more(lost)
-        known = self.known.__getitem__
-        return [
-            np.array(self.library.encode(t, add_special_tokens=False).ids, self.dtype).tobytes() if s is None else b"".join(map(known, s))
-            for t, s in zip(texts, split)
-        ]
-
-    def _learn_more(self, chunks: set[str]) -> None:
-        kept = self.known
-        self.known = {}
-        self._learn(list(chunks))
-        self.known.update(kept)
+        plain = [self._is_plain(t) for t in texts]
+        together = iter(self._together([t for t, p in zip(texts, plain) if p]))
+        return [next(together) if p else np.array(self.library.encode(t, add_special_tokens=False).ids, self.dtype).tobytes() for t, p in zip(texts, plain)]
 
 
 @lru_cache(maxsize=1)

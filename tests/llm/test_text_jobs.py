@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from crawlsift.llm import packing, privacy, quality, templates, token_files
 from crawlsift.llm.bpe_automaton import Automaton, encoded
 from crawlsift.llm.jobs import tokenizer
+from crawlsift.llm.vocabulary import word_end_encoder
 from crawlsift.session import work_dir
 
 ODD = [None, "", " ", "a   b\n\n c ", "x <|endoftext|> y", "It's 42 ΣΑΣ \x1c İ \x00 ①½", "á é 日本語 😀", "a" * 3000, "don't   stop\t\t", "-" * 70 + "=" * 9, "the cat sat. " * 400]
@@ -95,6 +96,15 @@ def test_token_files_round_trip(spark, docs):
         token_files.read_token_files(spark, broken).collect()
 
 
+def test_word_end_encoder_equals_library():
+    library, own = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), word_end_encoder(tokenizer("word_bpe_49k.json"))
+    rng = random.Random(3)
+    parts = ["don't", "'tis", "it's ", "''s", ",'s", " 'RE", "l'll", "we've1", "'m'd", "'v", "12'3", "x", "\n", "\t", " ", "\u03a3'S", ".."]
+    texts = [*ODD[1:], *random_texts(5000), "'", "s'", *["".join(rng.choices(parts, k=12)) for _ in range(2000)]]
+    for text, ids in zip(texts, own(texts), strict=True):
+        assert np.frombuffer(ids, own.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_decoding_from_a_checkpoint():
     rng = np.random.default_rng(1)
     ids = (rng.random(500_000) ** 4 * 1000).astype(np.int64)
