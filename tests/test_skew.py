@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from brute import clusters
-from crawlsift.operators import dedup
-from crawlsift.operators.similarity import candidate_pairs, collapse_sets, prefix_keys
+from crawlsift.operators import dedup, similarity
+from crawlsift.operators.similarity import candidate_pairs, collapse_sets, exact_keys, prefix_keys, set_similarity_join
+from crawlsift.plans import dedup_jobs
 from crawlsift.sources.tables import CRAWL_DOCS
 
 T0 = dt.datetime(2031, 3, 1)
@@ -110,3 +112,57 @@ def test_degrees_without_pairs(spark):
             degree, nearest = want.get(url, (0, 1.0))
             want[url] = (degree + 1, min(nearest, p.distance))
     assert {r.url: (r.degree, r.min_distance) for r in dedup.vertex_degrees(sj).collect()} == want
+
+
+@pytest.mark.parametrize("threshold", [0.05, 0.1, 0.15])
+def test_parts_find_every_similar_pair(spark, threshold):
+    rng = random.Random(3)
+    sets = {}
+    for n in [*range(1, 45), 90, 151]:
+        base = rng.sample(range(400), n)
+        sets[f"u{n}"] = set(base)
+        for k in range(4):  # up to about as different as the threshold allows
+            changed = rng.randint(0, max(1, round(n * threshold)))
+            sets[f"u{n}-{k}"] = set(base[changed * k // 3:]) | {f"{n}.{i}" for i in range(changed - changed * k // 3)}
+    rows = [("=de", url, sorted(map(str, s))) for url, s in sets.items() if s]
+    join = set_similarity_join(spark.createDataFrame(rows, "g string, url string, elems array<string>"), threshold)
+    found = {(r.url_a, r.url_b) for r in dedup.vertex_pairs(join).collect()}
+    want = {(a, b) for _, a, x in rows for _, b, y in rows if a < b and 1 - len({*x} & {*y}) / len({*x} | {*y}) < threshold}
+    assert len(want) > 50 and found == want
+
+
+def _small_vocabulary():
+    """Unrelated texts from few words, and a near copy of every tenth."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        words = rng.sample(range(300), 60)
+        rows.append((f"https://page{i:03d}.test/", " ".join(map(str, words)), "f", T0, "de"))
+        if i % 10 == 0:
+            rows.append((f"https://copy{i:03d}.test/", " ".join(map(str, words[1:])), "f", T0, "de"))
+    return rows
+
+
+def test_small_vocabulary_gives_few_candidates(spark):
+    rows = _small_vocabulary()
+    prepared = dedup.token_rows(spark.createDataFrame(rows, CRAWL_DOCS)).select("g", "url", "elems")
+    _, sets = collapse_sets(prepared)
+    assert 40 <= candidate_pairs(exact_keys(sets, 0.1), 0.1).count() <= 80
+
+
+@pytest.mark.parametrize("job", [
+    dedup_jobs.similarity_join,
+])
+def test_jobs_compare_few_pairs(spark, tmp_path, monkeypatch, job):
+    compared, verify = [], similarity.verify_pairs
+
+    def counted(pairs, sets, threshold):
+        compared.append(pairs.count())
+        return verify(pairs, sets, threshold)
+
+    monkeypatch.setattr(similarity, "verify_pairs", counted)
+    monkeypatch.setattr(dedup, "verify_pairs", counted)
+    rows = _small_vocabulary()
+    spark.createDataFrame(rows, CRAWL_DOCS).write.parquet(f"{tmp_path}/crawl_docs.parquet")
+    assert job(spark, str(tmp_path)).count() > 0
+    assert 0 < sum(compared) <= len(rows)
