@@ -152,6 +152,7 @@ def test_small_vocabulary_gives_few_candidates(spark):
 
 @pytest.mark.parametrize("job", [
     dedup_jobs.similarity_join,
+    dedup_jobs.cluster_members,
     dedup_jobs.dedup_savings_by_batch,
     dedup_jobs.cluster_urls,
     dedup_jobs.cluster_size_histogram,
