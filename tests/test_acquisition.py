@@ -43,6 +43,18 @@ def test_fetch_one_recovers_after_a_failed_attempt(tmp_path):
     assert fetch_one(Flaky(), "c", folder(tmp_path), "c", 2, 0)[0] == "failed"
 
 
+def test_missing_chunks_are_asked_for_once(tmp_path):
+    class Empty:
+        calls = 0
+
+        def open(self, name):
+            self.calls += 1
+            raise FileNotFoundError(name)
+
+    store = Empty()
+    assert fetch_one(store, "c", folder(tmp_path), "c", 3, 0)[0] == "missing" and store.calls == 1
+
+
 def test_unknown_stores_raise(tmp_path):
     with pytest.raises(ValueError):
         Folder("gopher://host/folder")
