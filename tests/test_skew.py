@@ -179,3 +179,18 @@ def test_jobs_compare_few_pairs(spark, tmp_path, monkeypatch, job):
     spark.createDataFrame(rows, CRAWL_DOCS).write.parquet(f"{tmp_path}/crawl_docs.parquet")
     assert job(spark, str(tmp_path)).count() > 0
     assert 0 < sum(compared) <= len(rows)
+
+
+@pytest.mark.parametrize(("job", "most"), [(dedup_jobs.survivor_distance, 80)])
+def test_only_texts_of_shared_clusters_are_stored(spark, tmp_path, monkeypatch, job, most):
+    stored, materialize = [], dedup.materialize
+
+    def counted(rows, name):
+        table = materialize(rows, name)
+        stored.append(table.count() if "raw_text" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(dedup, "materialize", counted)
+    spark.createDataFrame(_small_vocabulary(), CRAWL_DOCS).write.parquet(f"{tmp_path}/crawl_docs.parquet")
+    assert job(spark, str(tmp_path)).count() > 0
+    assert sum(stored) == most
