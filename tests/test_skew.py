@@ -181,7 +181,7 @@ def test_jobs_compare_few_pairs(spark, tmp_path, monkeypatch, job):
     assert 0 < sum(compared) <= len(rows)
 
 
-@pytest.mark.parametrize(("job", "most"), [(dedup_jobs.cluster_members, 0), (dedup_jobs.survivor_distance, 80)])
+@pytest.mark.parametrize(("job", "most"), [(dedup_jobs.cluster_members, 0), (dedup_jobs.dedup_savings_by_batch, 0), (dedup_jobs.survivor_distance, 80)])
 def test_only_texts_of_shared_clusters_are_stored(spark, tmp_path, monkeypatch, job, most):
     stored, materialize = [], dedup.materialize
 
