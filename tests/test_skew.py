@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import clusters
+from crawlsift import session
 from crawlsift.operators import dedup, similarity
 from crawlsift.operators.similarity import candidate_pairs, collapse_sets, exact_keys, prefix_keys, set_similarity_join
 from crawlsift.plans import dedup_jobs
@@ -194,3 +195,17 @@ def test_only_texts_of_shared_clusters_are_stored(spark, tmp_path, monkeypatch,
     spark.createDataFrame(_small_vocabulary(), CRAWL_DOCS).write.parquet(f"{tmp_path}/crawl_docs.parquet")
     assert job(spark, str(tmp_path)).count() > 0
     assert sum(stored) == most
+
+
+def test_only_texts_of_shared_clusters_are_dealt_out(spark):
+    rows = _small_vocabulary()
+    alone, others = dedup.token_graph(spark.createDataFrame(rows, CRAWL_DOCS)).lone_rows()
+    assert (alone.count(), others.rows.count()) == (360, 80)
+    assert "Exchange hashpartitioning(url" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
+def test_elements_are_stored_once(spark):
+    before = set(session._MADE)
+    collapse_sets(dedup.token_rows(spark.createDataFrame(_rows(60), CRAWL_DOCS)).select("g", "url", "elems"))
+    stored = [spark.read.parquet(path) for path in session._MADE - before]
+    assert sum("elems" in table.columns for table in stored) == 1
