@@ -209,3 +209,25 @@ def test_elements_are_stored_once(spark):
     collapse_sets(dedup.token_rows(spark.createDataFrame(_rows(60), CRAWL_DOCS)).select("g", "url", "elems"))
     stored = [spark.read.parquet(path) for path in session._MADE - before]
     assert sum("elems" in table.columns for table in stored) == 1
+
+
+@pytest.mark.parametrize(("job", "most"), [
+    (dedup_jobs.assign_components, 0),
+])
+def test_tables_of_elements_do_not_pile_up(spark, tmp_path, monkeypatch, job, most):
+    """Those of all documents: while pairs are compared, only one is there, and no more than ``most`` stay."""
+    before, during, verify = set(session._MADE), [], similarity.verify_pairs
+
+    def whole():
+        tables = [spark.read.parquet(path) for path in session._MADE - before]
+        return sum("elems" in table.columns and table.count() >= 400 for table in tables)
+
+    def watched(pairs, sets, threshold):
+        during.append(whole())
+        return verify(pairs, sets, threshold)
+
+    monkeypatch.setattr(similarity, "verify_pairs", watched)
+    monkeypatch.setattr(dedup, "verify_pairs", watched)
+    spark.createDataFrame(_small_vocabulary(), CRAWL_DOCS).write.parquet(f"{tmp_path}/crawl_docs.parquet")
+    assert job(spark, str(tmp_path)).count() > 0
+    assert max(during) == 1 and whole() <= most
