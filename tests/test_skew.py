@@ -216,6 +216,7 @@ def test_elements_are_stored_once(spark):
     (dedup_jobs.attach_cluster_urls, 0),
     (dedup_jobs.duplicate_cluster_report, 0),
     (dedup_jobs.duplicate_graph, 1),
+    (dedup_jobs.edge_vertices, 1),
 ])
 def test_tables_of_elements_do_not_pile_up(spark, tmp_path, monkeypatch, job, most):
     """Those of all documents: while pairs are compared, only one is there, and no more than ``most`` stay."""
