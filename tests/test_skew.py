@@ -218,6 +218,7 @@ def test_elements_are_stored_once(spark):
     (dedup_jobs.duplicate_graph, 1),
     (dedup_jobs.edge_vertices, 1),
     (dedup_jobs.pair_edges, 1),
+    (dedup_jobs.cluster_size_histogram, 0),
 ])
 def test_tables_of_elements_do_not_pile_up(spark, tmp_path, monkeypatch, job, most):
     """Those of all documents: while pairs are compared, only one is there, and no more than ``most`` stay."""
