@@ -220,6 +220,7 @@ def test_elements_are_stored_once(spark):
     (dedup_jobs.pair_edges, 1),
     (dedup_jobs.cluster_size_histogram, 0),
     (dedup_jobs.cluster_urls, 0),
+    (dedup_jobs.dedup_savings_by_batch, 0),
 ])
 def test_tables_of_elements_do_not_pile_up(spark, tmp_path, monkeypatch, job, most):
     """Those of all documents: while pairs are compared, only one is there, and no more than ``most`` stay."""
